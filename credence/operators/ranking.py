@@ -25,26 +25,42 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "position",
-                    by: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1..n, the row's position in ``order`` (within each ``by`` group).
-
-    ``order`` must be a total order within a group (end it with a unique
-    column), so the result does not depend on partitioning.
+def running_total(df: DataFrame, order: Sequence[Column | str], name: str, weight: Column | None = None,
+                  by: Sequence[str] = (), inclusive: bool = True, partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = running sum of ``weight`` (default 1) in ``order`` within each ``by`` group.
+
+    ``inclusive`` counts the row itself; otherwise only rows before it. The
+    rows are range-partitioned on (by, order) and checkpointed once, so the
+    per-partition totals and the in-partition sums are computed from the
+    same partitioning even if a task is retried.
     """
     by = list(by)
     n_parts = partitions or _partitions(df)
-    parts = df.repartitionByRange(n_parts, *by, *order).withColumn("_pid", F.spark_partition_id())
-    # One row per (range partition, group): its size and the group's rows before it.
+    w = weight if weight is not None else F.lit(1)
+    parts = (df.withColumn("_w", w).repartitionByRange(n_parts, *by, *order)
+               .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    # One row per (range partition, group): the group's weight in earlier partitions.
     before = (Window.partitionBy(*by) if by else Window).orderBy("_pid") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (parts.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = (parts.groupBy("_pid", *by).agg(F.sum("_w").alias("_n"))
                .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
                .drop("_n"))
-    inside = Window.partitionBy("_pid", *by).orderBy(*order)
+    inside = Window.partitionBy("_pid", *by).orderBy(*order) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     return (null_safe_join(parts, F.broadcast(offsets), ["_pid", *by])
-            .withColumn(name, (F.col("_off") + F.row_number().over(inside)).cast("long"))
-            .drop("_pid", "_off"))
+            .withColumn(name, F.col("_off") + F.coalesce(F.sum("_w").over(inside), F.lit(0)))
+            .drop("_pid", "_off", "_w"))
+
+
+def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "position",
+                    by: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1..n, the row's position in ``order`` (within each ``by`` group).
+
+    ``order`` must be a total order within a group (end it with a unique
+    column), so the result does not depend on partitioning.
+    """
+    out = running_total(df, order, "_position", by=by, partitions=partitions)
+    return out.withColumn(name, F.col("_position").cast("long")).drop("_position")
 
 
 def hash_rank(df: DataFrame, seed: int | str, id_cols: Sequence[str], by: Sequence[str] = (),
