@@ -42,6 +42,7 @@ def spark():
     builder = (SparkSession.builder.master("local[*]")
                .appName("credence-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "6g")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
