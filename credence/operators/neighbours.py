@@ -10,9 +10,9 @@ is answered in two equi-joins on the cell id:
    hold a closer row (triangle inequality), so only those are visited.
 
 The answer is exact: every reference row not visited is provably farther
-than the k-th neighbour found. Distances are plain column arithmetic, so
-they run in generated JVM code, and no join pairs every query with every
-reference row.
+than the k-th neighbour found. Pair distances are plain column arithmetic in
+generated JVM code; distances to the pivots are computed per partition with
+NumPy. No join pairs every query with every reference row.
 """
 
 from __future__ import annotations
@@ -20,13 +20,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from credence.functions.columns import unit_hash
 
-# Reference rows per cell targeted when choosing the pivot count.
+# Reference rows per cell targeted when choosing the pivot count, and the
+# largest pivot count (distances to all pivots are computed for every row).
 ROWS_PER_CELL = 256
+MAX_PIVOTS = 4096
 
 
 def _dist(a: Sequence[Column], b: Sequence[Column]) -> Column:
@@ -37,9 +41,29 @@ def _dist(a: Sequence[Column], b: Sequence[Column]) -> Column:
     return F.sqrt(total)
 
 
-def _pivot_distances(features: Sequence[str], pivots: list[list[float]], prefix: str) -> Column:
-    cols = [F.col(f"{prefix}{f}") for f in features]
-    return F.array(*[_dist(cols, [F.lit(float(v)) for v in p]) for p in pivots])
+def _with_pivot_distances(df: DataFrame, features: Sequence[str], pivots: list[list[float]], prefix: str,
+                          cell: str) -> DataFrame:
+    """Add ``_pd`` (distances to every pivot), ``cell`` (1-based nearest pivot)
+    and ``_dp`` (distance to it), computed per partition with NumPy so the
+    plan does not grow with the number of pivots."""
+    piv = np.asarray(pivots, dtype=float)
+    names = [f"{prefix}{f}" for f in features]
+    schema = T.StructType(df.schema.fields + [
+        T.StructField("_pd", T.ArrayType(T.DoubleType())), T.StructField(cell, T.IntegerType()),
+        T.StructField("_dp", T.DoubleType())])
+
+    def add(batches):
+        for pdf in batches:
+            X = pdf[names].to_numpy(dtype=float)
+            d = np.sqrt(((X[:, None, :] - piv[None, :, :]) ** 2).sum(axis=2)) if len(pdf) else np.zeros((0, len(piv)))
+            near = d.argmin(axis=1) if len(pdf) else np.zeros(0, dtype=int)
+            out = pdf.copy()
+            out["_pd"] = list(d)
+            out[cell] = (near + 1).astype(np.int32)
+            out["_dp"] = d[np.arange(len(pdf)), near] if len(pdf) else np.zeros(0)
+            yield out
+
+    return df.mapInPandas(add, schema)
 
 
 def nearest_neighbours(queries: DataFrame, refs: DataFrame, features: Sequence[str], k: int,
@@ -68,25 +92,20 @@ def nearest_neighbours(queries: DataFrame, refs: DataFrame, features: Sequence[s
     n_ref = r.count()
     if n_ref == 0:
         return spark.createDataFrame([], f"{query_id} long, nbr_rank int, neighbour_id long, distance double")
-    n_piv = pivots or max(1, min(2048, math.ceil(n_ref / ROWS_PER_CELL)))
+    n_piv = pivots or max(1, min(MAX_PIVOTS, math.ceil(n_ref / ROWS_PER_CELL)))
     piv_rows = (r.withColumn("_u", unit_hash(seed, "r_id")).orderBy("_u", "r_id").limit(n_piv)
                 .select(*[f"r_{f}" for f in feats]).collect())
     piv = [[row[f"r_{f}"] for f in feats] for row in piv_rows]
 
     # Cell of each reference row and the cells' radii (a table of P rows). The
     # cell assignment is checkpointed: it is the index both search rounds read.
-    r_cells = (r.withColumn("_pd", _pivot_distances(feats, piv, "r_"))
-                .withColumn("cell", F.array_position("_pd", F.array_min("_pd")).cast("int"))
-                .withColumn("_dp", F.element_at("_pd", F.col("cell")))
-                .drop("_pd").checkpoint())
+    r_cells = _with_pivot_distances(r, feats, piv, "r_", "cell").drop("_pd").checkpoint()
     radius = {row["cell"]: row["rad"] for row in
               r_cells.groupBy("cell").agg(F.max("_dp").alias("rad")).collect()}
     r_cells = r_cells.drop("_dp")
     rad_arr = F.array(*[F.lit(float(radius.get(i + 1, -1.0))) for i in range(len(piv))])
 
-    q_cells = (q.withColumn("_pd", _pivot_distances(feats, piv, "q_"))
-                .withColumn("home", F.array_position("_pd", F.array_min("_pd")).cast("int"))
-                .checkpoint())
+    q_cells = _with_pivot_distances(q, feats, piv, "q_", "home").drop("_dp").checkpoint()
 
     def scored(pairs: DataFrame) -> DataFrame:
         d = _dist([F.col(f"q_{f}") for f in feats], [F.col(f"r_{f}") for f in feats])
