@@ -76,6 +76,21 @@ def unit_hash(seed: int | str, *cols: Column | str) -> Column:
     return as_int.cast("double") / F.lit(float(16 ** 15))
 
 
+def order_key(time: Column, tie: Column | None = None) -> Column:
+    """One decimal(38,0) that orders rows by (time, tie), for ``max_by``.
+
+    Microseconds since the epoch times 10^20 plus the tie id shifted to be
+    non-negative. A decimal key keeps the aggregate buffer fixed-width, so
+    Spark can use a hash aggregate instead of sorting the rows.
+    """
+    micros = F.unix_micros(time.cast("timestamp")).cast("decimal(38,0)")
+    key = micros * F.lit(str(10 ** 20)).cast("decimal(38,0)")
+    if tie is not None:
+        shifted = tie.cast("decimal(38,0)") + F.lit(str(2 ** 63)).cast("decimal(38,0)")
+        key = key + shifted
+    return key.cast("decimal(38,0)")
+
+
 def recency_transform(last_date: Column, snapshot: Column) -> Column:
     """366 / (1 + d) with d = last_date - snapshot in days (zero or negative).
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credence.functions.columns import as_date, time_literal
+from credence.functions.columns import as_date, order_key, time_literal
 from credence.operators.cohort import CohortError, cohort_for, cohort_summary, restrict_to_cohort
 from credence.operators.features import BROADCAST_COHORT_LIMIT, add_unpaid
 from credence.plans.common import DEFAULT_SNAPSHOT, check_cohorts, current_repayments
@@ -77,11 +77,10 @@ def loan_as_of_balance(spark: SparkSession, base_dir: str, snapshot: str = DEFAU
     cur = current_repayments(spark, base_dir)
     cur = cur.where(F.col("loan_id").isNotNull() & F.col("event_tm").isNotNull()
                     & (F.col("event_tm") <= time_literal(d, cur.schema["event_tm"].dataType)))
-    last = F.max(F.struct("event_tm", "repay_id", "cust_id", "prncp_bal")).alias("_last")
-    return (cur.groupBy("loan_id").agg(last, F.count(F.lit(1)).alias("events"))
-            .select("loan_id", F.col("_last.cust_id").alias("cust_id"),
-                    F.col("_last.prncp_bal").alias("prncp_bal"),
-                    F.col("_last.event_tm").alias("last_event_tm"), "events"))
+    key = order_key(F.col("event_tm"), F.col("repay_id"))
+    return (cur.groupBy("loan_id")
+            .agg(F.max_by("cust_id", key).alias("cust_id"), F.max_by("prncp_bal", key).alias("prncp_bal"),
+                 F.max("event_tm").alias("last_event_tm"), F.count(F.lit(1)).alias("events")))
 
 
 # ---------------------------------------------------------------------------
