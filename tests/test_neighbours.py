@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from credence.operators import neighbours as N
 from credence.operators.search import Choice, Uniform, grid, tpe_minimize
