@@ -66,10 +66,30 @@ def _with_pivot_distances(df: DataFrame, features: Sequence[str], pivots: list[l
     return df.mapInPandas(add, schema)
 
 
+def keep_k_per_vector(refs: DataFrame, features: Sequence[str], id_col: str, k: int,
+                      by: Sequence[str] = (), buckets: int = 64) -> DataFrame:
+    """Drop reference rows that can never be anyone's k nearest.
+
+    Rows with the same feature vector (and ``by`` values) are at the same
+    distance from every query, and ties go to the smaller id, so only the k
+    smallest ids of each such group can be chosen. The k smallest are found
+    per (vector, id hash bucket) first and then per vector, so a vector
+    shared by a large share of the rows is never ranked in one task.
+    """
+    key = [*features, *by]
+    step = refs.withColumn("_hb", F.abs(F.xxhash64(F.col(id_col))) % buckets)
+    w1 = Window.partitionBy(*key, "_hb").orderBy(id_col)
+    step = step.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
+    w2 = Window.partitionBy(*key).orderBy(id_col)
+    return (step.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= k)
+            .drop("_r", "_hb"))
+
+
 def nearest_neighbours(queries: DataFrame, refs: DataFrame, features: Sequence[str], k: int,
                        query_id: str, ref_id: str, ref_extra: Sequence[str] = (),
                        exclude: Column | None = None, seed: int = 0,
-                       pivots: int | None = None, probe: int | None = None) -> DataFrame:
+                       pivots: int | None = None, probe: int | None = None,
+                       exclusion_keys: Sequence[str] = ()) -> DataFrame:
     """The k nearest reference rows of every query row.
 
     Returns query_id, nbr_rank (1..k), neighbour_id, distance, plus
@@ -81,9 +101,12 @@ def nearest_neighbours(queries: DataFrame, refs: DataFrame, features: Sequence[s
 
     ``probe`` turns the search approximate: each query then visits only the
     ``probe`` cells with the nearest pivots and skips the exactness bound.
+    ``exclusion_keys`` names the reference columns ``exclude`` depends on, so
+    duplicate vectors are thinned per value of those columns.
     """
     spark = refs.sparkSession
     feats = list(features)
+    refs = keep_k_per_vector(refs, feats, ref_id, k, by=exclusion_keys)
     r = refs.select(F.col(ref_id).alias("r_id"), *[F.col(f).alias(f"r_{f}") for f in feats],
                     *[F.col(c).alias(f"r_{c}") for c in ref_extra if c not in feats])
     q = queries.select(F.col(query_id).alias("q_id"), *[F.col(f).alias(f"q_{f}") for f in feats],

@@ -59,3 +59,16 @@ def test_tpe_beats_random_on_planted_problem():
     rnd = [h["loss"] for h in tpe_minimize(loss, space, 60, seed=1, startup=60)]
     assert min(tpe) <= min(rnd) + 1e-9
     assert np.mean(sorted(tpe)[:10]) < np.mean(sorted(rnd)[:10])
+
+
+def test_duplicate_vectors_keep_exact_answer(spark):
+    # Made-up points: one vector repeated 300 times plus a few distinct ones.
+    rows = [(i, 1.0, 1.0, 1) for i in range(300)] + [(1000 + i, float(i), 0.0, 1) for i in range(5)]
+    rows += [(5000, 1.1, 1.0, 0), (5001, 3.0, 0.0, 0)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, label int")
+    assert N.keep_k_per_vector(df.where("label = 1"), ["a", "b"], "id", 3).count() == 3 + 5
+    got = N.nearest_neighbours(df.where("label = 0").select("id", "a", "b"), df.where("label = 1"),
+                               ["a", "b"], 3, "id", "id", pivots=2)
+    got = {(r["id"], r["nbr_rank"]): r["neighbour_id"] for r in got.collect()}
+    assert [got[(5000, k)] for k in (1, 2, 3)] == [0, 1, 2]
+    assert [got[(5001, k)] for k in (1, 2, 3)] == [1003, 1002, 1004]
