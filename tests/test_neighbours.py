@@ -72,3 +72,11 @@ def test_duplicate_vectors_keep_exact_answer(spark):
     got = {(r["id"], r["nbr_rank"]): r["neighbour_id"] for r in got.collect()}
     assert [got[(5000, k)] for k in (1, 2, 3)] == [0, 1, 2]
     assert [got[(5001, k)] for k in (1, 2, 3)] == [1003, 1002, 1004]
+
+
+def test_approximate_neighbours_recall_against_exact(spark, mid_dir):
+    exact = {(r["app_id"], r["neighbour_id"]) for r in K.knn_neighbours(spark, mid_dir).collect()}
+    approx = K.approx_knn_neighbours(spark, mid_dir).collect()
+    assert {r["nbr_rank"] for r in approx} <= {1, 2, 3, 4, 5}
+    hits = sum((r["app_id"], r["neighbour_id"]) in exact for r in approx)
+    assert hits / len(exact) >= 0.9
