@@ -168,9 +168,9 @@ def _search(docs: DataFrame, doc_id: str, index: _Index) -> DataFrame:
                                    pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                                    pa.array(found, pa.list_(pa.string()))], names=["doc_id", "n_words", "spans", "items"])
 
-    kind = docs.schema[doc_id].dataType.simpleString()
+    schema = w.keyed(docs, doc_id, "n_words long, spans array<struct<start:long,end:long>>, items array<string>")
     return w.with_bytes(docs.select(F.col(doc_id).alias("doc_id"), "text"), "doc_id").mapInArrow(
-        scan, f"doc_id {kind}, n_words long, spans array<struct<start:long,end:long>>, items array<string>")
+        scan, schema)
 
 
 # Merges overlapping spans (sorted by start) and sums their lengths.

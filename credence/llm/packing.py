@@ -116,9 +116,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, *, doc_id: str = "doc_id", cap
             yield pa.record_batch([batch.column(0).take(pa.array(at)), *map(pa.array, columns, kinds)],
                                   names=["doc_id", "piece", "start", "length", "ids_crc32", "ids", "task", "number"])
 
-    kind = docs.schema[doc_id].dataType.simpleString()
+    schema = w.keyed(docs, doc_id, "piece int, start long, length long, ids_crc32 long, ids binary, task long, number long")
     return w.with_bytes(docs.select(F.col(doc_id).alias("doc_id"), "text"), "doc_id").mapInArrow(
-        cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, ids binary, task long, number long")
+        cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

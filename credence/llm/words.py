@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SLICE_BYTES = 2_000_000
 
@@ -145,3 +146,17 @@ def slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
             total += size
         if start < len(batch):
             yield batch.slice(start), [t or b"" for t in column.slice(start).to_pylist()]
+
+
+def keyed(docs: DataFrame, column: str, fields: str) -> T.StructType:
+    """Schema of results per document: ``column``, under the name doc_id, then ``fields`` in DDL."""
+    return T.StructType([T.StructField("doc_id", docs.schema[column].dataType), *T.StructType.fromDDL(fields)])
+
+
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row as one struct ``row`` beside its text.
+
+    With ``row`` as document id, an operator hands every column through, so
+    its verdict can filter documents without a join.
+    """
+    return docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"), "text")
