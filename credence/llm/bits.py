@@ -89,6 +89,14 @@ class Mixer:
         self.weights = np.full((GATES, PREDICTORS), 0.3) if weights is None else weights
         self.refined = refined  # gate, level: log-odds
 
+    def __getstate__(self) -> dict:
+        """Tasks get the counts compressed, as most slots of a small corpus are empty."""
+        return vars(self) | {"counts": (self.counts.shape, zlib.compress(self.counts.astype(np.float32).tobytes(), 1))}
+
+    def __setstate__(self, state: dict) -> None:
+        shape, packed = state["counts"]
+        vars(self).update(state | {"counts": np.frombuffer(zlib.decompress(packed), np.float32).reshape(shape)})
+
     def inputs(self, bit: int, values: np.ndarray, slots: np.ndarray, left_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each predictor's log-odds and the gate; ``left_out`` occurrences of the word itself are not counted."""
         row = np.arange(PREDICTORS)[:, None]
@@ -167,10 +175,11 @@ def train(vocabulary: DataFrame) -> Mixer:
         return counts
 
     counts = _summed(seen, count, (PREDICTORS, 1 << SLOT_BITS, 2))
+    untrained = Mixer(counts)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         """The weights of one task's pass, each gate's multiplied by the decisions it has seen, and these."""
-        mixer, decisions = Mixer(counts), np.zeros(GATES)
+        mixer, decisions = untrained, np.zeros(GATES)  # each task has its own copy
         for _, texts, languages, n in _blocks(batches, BLOCK):
             for bit, values, slots, word in _decisions(texts, languages):
                 odds, gate = mixer.inputs(bit, values, slots, np.ones(len(values)))
@@ -181,9 +190,11 @@ def train(vocabulary: DataFrame) -> Mixer:
     learnt = _summed(seen, learn, (GATES, PREDICTORS + 1)).astype(float)
     weights = np.where(learnt[:, -1:] > 0, learnt[:, :-1] / np.maximum(learnt[:, -1:], 1), 0.3)
 
+    mixed = Mixer(counts, weights)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         """How often a bit was 0 or 1 at each gate and level of the mixer's log-odds."""
-        mixer, outcomes = Mixer(counts, weights), np.zeros(GATES * LEVELS * 2)
+        mixer, outcomes = mixed, np.zeros(GATES * LEVELS * 2)
         for _, texts, languages, n in _blocks(batches, 8 * BLOCK):
             for bit, values, slots, word in _decisions(texts, languages):
                 odds, gate = mixer.inputs(bit, values, slots, np.ones(len(values)))
