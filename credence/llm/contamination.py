@@ -69,7 +69,7 @@ class _Index:
 
     def __init__(self, rows: list, window: int):
         self.items = [r["item"] for r in rows]
-        self.length = np.array([len(r["words"]) // 8 for r in rows])
+        self.length = np.array([len(r["words"]) // 8 for r in rows], np.int64)
         self.words = np.zeros((len(rows), window), np.uint64)
         for i, r in enumerate(rows):
             self.words[i, :self.length[i]] = np.frombuffer(r["words"], np.uint64)
