@@ -17,6 +17,7 @@ give the same table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,11 +122,12 @@ def _last_merged_day(spark: SparkSession, folder: str) -> dt.date | None:
 
 def merge_load_days(spark: SparkSession, deliveries: DataFrame, folder: str,
                     through: str | dt.date | None = None, key: str = "repay_id",
-                    version: str = "load_tm") -> dt.date | None:
+                    version: str = "load_tm", redo: Sequence[str | dt.date] = ()) -> dt.date | None:
     """Upsert pending load days into the table under ``folder``; returns the last merged day.
 
-    Days after the last committed day (and up to ``through``, when given) are
-    merged: usable rows of each day reduce to the day's latest row per key
+    Days from the last committed day on (and up to ``through``, when given) are
+    merged. That day is always merged again, as more of it may have arrived
+    since; so are the earlier days named in ``redo``. Usable rows of each day reduce to the day's latest row per key
     and land in ``{folder}/days/load_day=...``; unusable rows land in
     ``{folder}/quarantine/load_day=...``. Only then is the new last day
     appended to ``{folder}/commits``, so a run stopped part-way redoes its
@@ -134,12 +136,14 @@ def merge_load_days(spark: SparkSession, deliveries: DataFrame, folder: str,
     last = _last_merged_day(spark, folder)
     pending = deliveries.withColumn("load_day", F.to_date(version))
     if last is not None:
-        pending = pending.where(F.col("load_day") > F.lit(last))
+        again = [dt.date.fromisoformat(str(d)) for d in redo]
+        pending = pending.where((F.col("load_day") >= F.lit(last)) | F.col("load_day").isin(again))
     if through is not None:
         pending = pending.where(F.col("load_day") <= F.lit(dt.date.fromisoformat(str(through))))
     top = pending.agg(F.max("load_day").alias("d")).first()["d"]
     if top is None:
         return last
+    top = max(top, last or top)
     good, bad = split_usable(pending)
     # Dynamic overwrite replaces only the load days written now.
     bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \

@@ -30,6 +30,16 @@ def test_load_day_merge_resumes_to_the_same_table(spark, data_root):
     assert all(got[k] == want[k] for k in want)
 
 
+def test_rows_that_arrive_later_in_a_merged_day_are_merged(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    folder = run_folder(spark, "merge_late_test")
+    raw = read_table(spark, base, "repay_events")
+    I.merge_load_days(spark, raw.where("load_tm < '2023-06-30 10:00:00'"), folder)
+    I.merge_load_days(spark, raw, folder)
+    got = _keyed(I.merged_table(spark, folder, I.REPAY_COLUMNS).collect())
+    assert got == _keyed(duck(base).execute(ingest.REPAY_CORRECTIONS_MERGE_SQL).fetchall())
+
+
 def test_ingest_report_adds_up(spark, data_root):
     base = os.path.join(data_root, "odd")
     folder = run_folder(spark, "ingest_report_test")
