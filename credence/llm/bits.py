@@ -91,26 +91,28 @@ class Mixer:
 
     def __getstate__(self) -> dict:
         """Tasks get the counts compressed, as most slots of a small corpus are empty."""
-        return vars(self) | {"counts": (self.counts.shape, zlib.compress(self.counts.astype(np.float32).tobytes(), 1))}
+        return vars(self) | {"counts": (self.counts.shape, zlib.compress(self.counts, 1))}
 
     def __setstate__(self, state: dict) -> None:
         shape, packed = state["counts"]
         vars(self).update(state | {"counts": np.frombuffer(zlib.decompress(packed), np.float32).reshape(shape)})
 
-    def inputs(self, bit: int, values: np.ndarray, slots: np.ndarray, left_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def inputs(self, bit: int, values: np.ndarray, slots: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Each predictor's log-odds and the gate; ``left_out`` occurrences of the word itself are not counted."""
-        row = np.arange(PREDICTORS)[:, None]
-        ones = np.maximum(self.counts[row, slots, 1] - left_out * values, 0)
-        zeros = np.maximum(self.counts[row, slots, 0] - left_out * (1 - values), 0)
+        row = np.arange(PREDICTORS)[:, None] << SLOT_BITS
+        zeros, ones = np.moveaxis(self.counts.reshape(-1, 2).take(slots + row, axis=0), 2, 0)
+        if left_out:
+            own = left_out * values.astype(np.float32)
+            ones, zeros = np.maximum(ones - own, 0), np.maximum(zeros - (left_out - own), 0)
         known = (ones + zeros > 1).sum(0)
         return np.log((ones + PRIOR) / (zeros + PRIOR)), bit * (PREDICTORS + 1) + known
 
     def mix(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip(np.einsum("kn,nk->n", odds, self.weights[gate]), -12, 12)
+        return np.clip(sum(x * weight[gate] for x, weight in zip(odds, self.weights.T)), -12, 12)
 
-    def correct(self, odds: np.ndarray, gate: np.ndarray, values: np.ndarray, times: np.ndarray) -> None:
+    def correct(self, odds: np.ndarray, gate: np.ndarray, mixed: np.ndarray, values: np.ndarray, times: np.ndarray) -> None:
         """One online step: move each gate's weights against the error of its decisions."""
-        p = 1 / (1 + np.exp(-self.mix(odds, gate)))
+        p = 1 / (1 + np.exp(-mixed))
         for k in range(PREDICTORS):
             slope = np.bincount(gate, times * (values - p) * odds[k], GATES)
             bend = np.bincount(gate, times * np.maximum(p * (1 - p), 1e-3) * odds[k] ** 2, GATES)
@@ -127,7 +129,7 @@ class Mixer:
         """Log10 of the probability of each word."""
         total = np.zeros(len(texts))
         for bit, values, slots, word in _decisions(texts, languages):
-            odds, gate = self.inputs(bit, values, slots, np.zeros(len(values)))
+            odds, gate = self.inputs(bit, values, slots)
             final = self.refine(self.mix(odds, gate), gate)
             total -= np.bincount(word, np.logaddexp(0, np.where(values == 1, -final, final)), len(texts))
         return total / np.log(10)
@@ -156,7 +158,7 @@ def _summed(vocabulary: DataFrame, task, shape: tuple[int, ...]) -> np.ndarray:
 
     parts = vocabulary.mapInArrow(make, "start long, part binary").groupBy("start").applyInPandas(add, "start long, part binary")
     out = np.zeros(int(np.prod(shape)), np.float32)
-    for r in parts.collect():
+    for r in parts.toLocalIterator():
         part = np.frombuffer(r["part"], np.float32)
         out[r["start"]:r["start"] + len(part)] = part
     return out.reshape(shape)
@@ -170,39 +172,32 @@ def train(vocabulary: DataFrame) -> Mixer:
         counts = np.zeros((PREDICTORS, 2 << SLOT_BITS), np.float32)
         for _, texts, languages, n in _blocks(batches, 64 * BLOCK):
             for _, values, slots, word in _decisions(texts, languages):
+                times = n[word].astype(np.float32)
                 for k in range(PREDICTORS):
-                    counts[k] += np.bincount(2 * slots[k] + values, n[word], 2 << SLOT_BITS)
+                    np.add.at(counts[k], 2 * slots[k] + values, times)
         return counts
 
     counts = _summed(seen, count, (PREDICTORS, 1 << SLOT_BITS, 2))
     untrained = Mixer(counts)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        """The weights of one task's pass, each gate's multiplied by the decisions it has seen, and these."""
+        """What one task's pass finds: each gate's weights times the decisions seen there, these, and how
+        often a bit was 0 or 1 at each level of the mixer's log-odds."""
         mixer, decisions = untrained, np.zeros(GATES)  # each task has its own copy
+        outcomes = np.zeros(GATES * LEVELS * 2)
         for _, texts, languages, n in _blocks(batches, BLOCK):
             for bit, values, slots, word in _decisions(texts, languages):
-                odds, gate = mixer.inputs(bit, values, slots, np.ones(len(values)))
-                mixer.correct(odds, gate, values, n[word])
-                decisions += np.bincount(gate, n[word], GATES)
-        return np.column_stack([mixer.weights * decisions[:, None], decisions])
-
-    learnt = _summed(seen, learn, (GATES, PREDICTORS + 1)).astype(float)
-    weights = np.where(learnt[:, -1:] > 0, learnt[:, :-1] / np.maximum(learnt[:, -1:], 1), 0.3)
-
-    mixed = Mixer(counts, weights)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        """How often a bit was 0 or 1 at each gate and level of the mixer's log-odds."""
-        mixer, outcomes = mixed, np.zeros(GATES * LEVELS * 2)
-        for _, texts, languages, n in _blocks(batches, 8 * BLOCK):
-            for bit, values, slots, word in _decisions(texts, languages):
-                odds, gate = mixer.inputs(bit, values, slots, np.ones(len(values)))
-                level = np.rint((np.clip(mixer.mix(odds, gate), -8, 8) + 8) * (LEVELS - 1) / 16).astype(int)
-                outcomes += np.bincount((gate * LEVELS + level) * 2 + values, n[word], len(outcomes))
-        return outcomes
-
-    outcomes = _summed(seen, compare, (GATES, LEVELS, 2)).astype(float)
+                odds, gate = mixer.inputs(bit, values, slots, left_out=1)
+                mixed, times = mixer.mix(odds, gate), n[word]
+                level = np.rint((np.clip(mixed, -8, 8) + 8) * (LEVELS - 1) / 16).astype(int)
+                outcomes += np.bincount((gate * LEVELS + level) * 2 + values, times, len(outcomes))
+                mixer.correct(odds, gate, mixed, values, times)
+                decisions += np.bincount(gate, times, GATES)
+        return np.column_stack([mixer.weights * decisions[:, None], decisions, outcomes.reshape(GATES, -1)])
+
+    learnt = _summed(seen, learn, (GATES, PREDICTORS + 1 + LEVELS * 2)).astype(float)
+    decisions, outcomes = learnt[:, PREDICTORS, None], learnt[:, PREDICTORS + 1:].reshape(GATES, LEVELS, 2)
+    weights = np.where(decisions > 0, learnt[:, :PREDICTORS] / np.maximum(decisions, 1), 0.3)
     expected = 1 / (1 + np.exp(-np.linspace(-8, 8, LEVELS)))
     refined = np.log((outcomes[..., 1] + 20 * expected) / (outcomes[..., 0] + 20 * (1 - expected)))
     return Mixer(counts, weights, refined)
@@ -300,14 +295,15 @@ def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     repeated ones; a NULL id or language counts as ''. Other columns are ignored.
     """
     folder = run_folder(spark, "text_scores")
-    count_words(docs).write.parquet(f"{folder}/vocabulary")
+    # In mixed order, as the mixer learns online and would follow the alphabet.
+    count_words(docs).sortWithinPartitions(F.xxhash64("word", "language")).write.parquet(f"{folder}/vocabulary")
     vocabulary = spark.read.parquet(f"{folder}/vocabulary")
     size = vocabulary.agg(F.coalesce(F.sum("own"), F.lit(0)).alias("tokens"),
                           F.count_if(F.col("first") & (F.col("n") > 0)).alias("distinct")).first()
     score_words(vocabulary, train(vocabulary), *size).write.parquet(f"{folder}/words")
     scores = spark.read.parquet(f"{folder}/words")
     is_end = F.col("key").between(0, LANGUAGES - 1)
-    frequent = scores.orderBy(F.desc(is_end), F.desc("own"), "key").limit(FREQUENT_WORDS).toPandas()
+    frequent = scores.orderBy(F.desc(is_end), F.desc("own"), "key").limit(FREQUENT_WORDS).drop("own").toPandas()
     _sum_frequent(docs, frequent).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/documents")
     found = spark.read.parquet(f"{folder}/documents")
     others = (found.select("row", F.explode("others").alias("key")).join(scores, "key").groupBy("row")
