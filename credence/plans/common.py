@@ -19,9 +19,12 @@ DEFAULT_SNAPSHOT = "2024-12-31"
 CUSTOMERS_PER_PARTITION = 100_000
 
 
-def current_repayments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each repay_id once: its delivered row with the latest load_tm."""
-    return latest_version(read_table(spark, base_dir, "repay_events"), "repay_id", "load_tm")
+def current_repayments(spark: SparkSession, base_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Each repay_id once: its delivered row with the latest load_tm.
+
+    Only ``columns`` are read and shuffled, if given.
+    """
+    return latest_version(read_table(spark, base_dir, "repay_events"), "repay_id", "load_tm", columns)
 
 
 def distinct_transactions(spark: SparkSession, base_dir: str, columns: Sequence[str] | None = None,

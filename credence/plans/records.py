@@ -74,7 +74,7 @@ def loan_as_of_balance(spark: SparkSession, base_dir: str, snapshot: str = DEFAU
     latest event is returned as NULL rather than skipped.
     """
     d = as_date(snapshot)
-    cur = current_repayments(spark, base_dir)
+    cur = current_repayments(spark, base_dir, ["repay_id", "cust_id", "loan_id", "event_tm", "prncp_bal"])
     cur = cur.where(F.col("loan_id").isNotNull() & F.col("event_tm").isNotNull()
                     & (F.col("event_tm") <= time_literal(d, cur.schema["event_tm"].dataType)))
     key = order_key(F.col("event_tm"), F.col("repay_id"))
