@@ -18,7 +18,7 @@ def test_stages_keep_the_columns(spark, odd_dir):
         stage(spark, docs, odd_dir).write.parquet(folder)
         found = spark.read.parquet(folder)
         if name != corpus_pipeline.STAGES[-1][0]:
-            assert found.schema == docs.schema
+            assert found.dtypes == docs.dtypes  # Parquet makes every column nullable
             assert 0.5 * before < found.count() <= before
         docs, before = found, found.count()
     assert docs.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 1024").isEmpty()
