@@ -40,3 +40,13 @@ def test_secrets_are_redacted_and_numbers_stay(spark):
     clean = {r["doc_id"]: r["text"] for r in secrets.redact(spark, docs).collect()}
     assert all(clean[i] == f'token = "{secrets.HIDDEN}" and more' for i in range(12))
     assert all(clean[i] == texts[i] for i in range(12, len(texts)))
+
+
+def test_copies_do_not_narrow_a_band(spark):
+    # The texts are made up for the test: random words, one text copied 160 times.
+    rng = np.random.default_rng(3)
+    vocabulary = ["".join(rng.choice(list("aeinorst"), rng.integers(2, 9))) for _ in range(400)]
+    texts = [" ".join(rng.choice(vocabulary, 120)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, "xx", t) for i, t in enumerate(texts + texts[:1] * 160)], "doc_id long, lang string, text string")
+    verdicts, _, _ = quality.quality_verdicts(spark, docs)
+    assert verdicts.where("kept").count() == 200
