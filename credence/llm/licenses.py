@@ -2,12 +2,14 @@
 
 Short phrases that name a licence are found word by word. Notices, which may
 be worded or wrapped a little differently, are found by a set-similarity join:
-a line of text meets a template if it holds at least nine tenths of the
-template's distinct words. The words of each template are ordered by how rare
-they are in all documents; a matching line must hold one of the first few
-(prefix filter) and must be long enough (length filter), and a line whose first
-such word comes late in the order is passed over, as too many are missing
-already (positional filter). What is left is compared in full.
+a window of text meets a template if it holds at least nine tenths of the
+template's distinct words. A window starts at any word and runs on across line
+breaks for half again as many words as the template has, or to the end of its
+first line if that is farther. The words of each template are ordered by how
+rare they are in all documents; a matching window must hold one of the first
+few (prefix filter), and such a word is passed over if too few of the
+template's words stand within reach of it (positional filter). The windows
+around what is left are compared in full.
 """
 
 from __future__ import annotations
@@ -60,9 +62,34 @@ class _Phrase:
 class _Template:
     def __init__(self, label: str, text: str, frequency: dict[int, int]):
         found = np.unique(w.split([text.encode()], w.ALPHANUMERIC).hashes()).tolist()
-        self.label, self.words = label, sorted(found, key=lambda x: (frequency.get(x, 0), x))
+        self.label, self.words = label, np.array(sorted(found, key=lambda x: (frequency.get(x, 0), x)), np.uint64)
         self.least = -(-CONTAINED * len(found) // 100)
         self.prefix = self.words[:len(found) - self.least + 1]
+        self.reach = 3 * len(text.split()) // 2
+
+    def compare(self, hashes: np.ndarray, at: np.ndarray, line: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Texts of the windows that pass the filters, and how many of the template's distinct words each holds.
+
+        Takes the hashes, places, lines and texts of words, in order. Only windows
+        that start at a word of the template matter.
+        """
+        own = np.flatnonzero(np.isin(hashes, self.words))
+        hashes, at, line, text = hashes[own], at[own], line[own], text[own]
+        rare = np.flatnonzero(np.isin(hashes, self.prefix))
+        # The first window that reaches each word; windows end with their text.
+        low = np.minimum(np.searchsorted(at, at - self.reach, "right"), np.searchsorted(line, line))
+        low = np.maximum(low, np.searchsorted(text, text))
+        rare = rare[np.searchsorted(low, rare, "right") - low[rare] >= self.least]
+        if not len(rare):
+            return text[:0], rare
+        # A word counts in the windows that reach it and start after its last occurrence.
+        order = np.argsort(hashes, kind="stable")
+        same = hashes[order[1:]] == hashes[order[:-1]]
+        since = low.copy()
+        since[order[1:][same]] = np.maximum(low[order[1:][same]], order[:-1][same] + 1)
+        held = np.cumsum(np.bincount(since, minlength=len(own))) - np.arange(len(own))
+        starts = np.flatnonzero(w.cover(low[rare], rare + 1, len(own)))
+        return text[starts], held[starts]
 
 
 def _lines(texts: list[bytes], words: w.Words) -> np.ndarray:
@@ -91,7 +118,7 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", phrases: dict[str, st
 
     Returns doc_id, n_words, places (start and label of every phrase), labels
     (sorted, of phrases and templates) and score (the largest share of a
-    template's words in a line that was compared; 1 where a phrase occurs).
+    template's words in a window that was compared; 1 where a phrase occurs).
     Words are runs of ASCII digits and letters, lower-cased, and non-ASCII
     characters. NULL and empty texts hold nothing. Rows are searched one by
     one, also repeated ones; other columns are ignored.
@@ -100,8 +127,6 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", phrases: dict[str, st
     wanted = np.unique(np.concatenate([w.split([t.encode()], w.ALPHANUMERIC).hashes() for _, t in templates]))
     frequency = _word_counts(docs, wanted)
     notices = [_Template(label, text, frequency) for label, text in templates]
-    keys = np.unique(np.array([x for t in notices for x in t.prefix], np.uint64))
-    openings = {x: [t for t in notices if x in t.prefix] for x in keys.tolist()}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in w.slices(batches):
@@ -114,17 +139,13 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", phrases: dict[str, st
                     places[d].append({"start": at - words.first[d], "label": phrase.label})
                     labels[d].add(phrase.label)
                     scores[d] = 1.0
-            line = _lines(texts, words)
-            hits = np.flatnonzero(np.isin(hashes, keys))
-            for n in np.unique(line[hits]).tolist():
-                a, b = np.searchsorted(line, [n, n + 1])
-                own = set(hashes[a:b].tolist())
-                for t in {id(t): t for x in own & openings.keys() for t in openings[x]}.values():
-                    if b - a >= t.least:
-                        share = sum(x in own for x in t.words) / len(t.words)
-                        scores[doc[a]] = max(scores[doc[a]], share)
-                        if share * len(t.words) >= t.least - 1e-9:
-                            labels[doc[a]].add(t.label)
+            at = np.flatnonzero(np.isin(hashes, wanted))
+            line = _lines(texts, words)[at]
+            for t in notices:
+                text, held = t.compare(hashes[at], at, line, doc[at])
+                np.maximum.at(scores, text, held / len(t.words))
+                for d in np.unique(text[held >= t.least]).tolist():
+                    labels[d].add(t.label)
             yield pa.record_batch([batch.column(0), pa.array(np.diff(words.first), pa.int64()),
                                    pa.array(places, pa.list_(pa.struct([("start", pa.int64()), ("label", pa.string())]))),
                                    pa.array([sorted(x) for x in labels], pa.list_(pa.string())), pa.array(scores)],

@@ -120,6 +120,16 @@ def test_license_phrases_and_notices(spark):
     assert [p["start"] for p in rows[0]["places"]] == [1, 5]
 
 
+def test_wrapped_license_notices(spark):
+    notices = [text for _, text in licenses.TEMPLATES]
+    wrapped = ["/*\n" + "\n".join(" * " + " ".join(t.split()[i:i + 5]) for i in range(0, len(t.split()), 5)) + "\n */" for t in notices]
+    apart = "\n".join(notices[0].split()[:12]) + "\nother" * 40 + "\n" + "\n".join(notices[0].split()[12:])
+    rows = licenses.find_licenses(spark.createDataFrame(list(enumerate([*wrapped, apart, None])), "doc_id long, text string")).collect()
+    labels = {r["doc_id"]: r["labels"] for r in rows}
+    assert all(label in labels[i] for i, (label, _) in enumerate(licenses.TEMPLATES))
+    assert labels[len(notices)] == labels[len(notices) + 1] == []
+
+
 def test_packing_restores_every_document(spark, docs):
     import os
 
