@@ -13,5 +13,8 @@ licenses         licence phrases and licence texts in documents
 contamination    benchmark passages inside documents
 packing          documents packed into fixed-length token sequences
 archives         WARC archives with one gzip member per record
+token_records    token sequences in framed binary records with an offset index
+prefixes         openings that conversations share, as a prefix trie
+alignment        tokens of one tokenizer aligned with those of another
 words            byte-level word splitting and hashing shared by the above
 """

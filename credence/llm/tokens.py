@@ -31,6 +31,19 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def byte_tokens(path: str) -> list[bytes]:
+    """The bytes of each id of a byte-level tokenizer file; added tokens have none."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    byte, added = _byte_characters(), {t["content"] for t in spec["added_tokens"]}
+    vocabulary = spec["model"]["vocab"]
+    found = [b""] * (max(vocabulary.values()) + 1)
+    for token, i in vocabulary.items():
+        if token not in added:
+            found[i] = bytes(byte[c] for c in token)
+    return found
+
+
 class TextEncoder:
     """Encodes texts with the tokenizer file at ``path``, without special tokens.
 
