@@ -2,8 +2,9 @@
 
 A record is framed as in the TFRecord format: the length of its data (unsigned
 64 bits), the masked CRC-32C of the length, the data, and the masked CRC-32C of
-the data, all little-endian. The data is one document: its id (signed 64 bits)
-and its token ids (unsigned 32 bits each). Beside each file NAME.records lies
+the data, all little-endian. The data is one document: its id (signed 64 bits),
+the number of its tokens (unsigned 32 bits) and their ids, unsigned and of 16
+bits each if the vocabulary fits, else of 32. Beside each file NAME.records lies
 NAME.index with the offset and length of every record (unsigned 64 bits each),
 so that a reader can fetch records in any order.
 
@@ -120,7 +121,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end: int = END)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(folder)
-        encode, stop = word_encoder(tokenizer).encode, struct.pack("<I", end)
+        encoder = word_encoder(tokenizer)
+        kind = "<u2" if max(encoder.size, end + 1) <= 1 << 16 else "<u4"
         out, number = None, 0
 
         def close() -> pa.RecordBatch:
@@ -133,15 +135,16 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end: int = END)
         for batch, texts in w.slices(batches):
             part = batch.column("part")[0].as_py()
             keys = [NO_ID if i is None else i for i in batch.column("doc_id").to_pylist()]
-            parts = [b"".join((struct.pack("<q", key), ids, stop)) for key, ids in zip(keys, encode(texts), strict=True)]
-            for data, frame in zip(parts, frames(parts), strict=True):
+            ids = [np.append(np.frombuffer(i, "<u4"), end).astype(kind) for i in encoder.encode(texts)]
+            parts = [struct.pack("<qI", key, len(i)) + i.tobytes() for key, i in zip(keys, ids, strict=True)]
+            for i, frame in zip(ids, frames(parts), strict=True):
                 if out is None:
                     name, index, offset, tokens = uuid.uuid4().hex, [], 0, 0
                     out = store.open_output_stream(f"{root}/{name}.records", compression=None)
                 out.write(frame)
                 index.append((offset, len(frame)))
                 offset += len(frame)
-                tokens += len(data) // 4 - 2
+                tokens += len(i)
                 if offset >= FILE_BYTES:
                     yield close()
                     out, number = None, number + 1
@@ -176,12 +179,14 @@ def read_records(files: DataFrame, folder: str) -> DataFrame:
                     for a, b in zip(first, [*first[1:], len(run)], strict=True):
                         ends = offset[a:b] + length[a:b] - offset[a]
                         parts = unframed(file.read_at(int(ends[-1]), int(offset[a])), ends.tolist())
-                        keys = [struct.unpack_from("<q", p)[0] for p in parts]
-                        counts = np.fromiter(map(len, parts), np.int64, len(parts)) // 4 - 2
+                        keys, counts = zip(*(struct.unpack_from("<qI", p) for p in parts), strict=True)
+                        ids = [np.frombuffer(p, f"<u{(len(p) - 12) // n}", offset=12).astype("<u4").tobytes()
+                               for p, n in zip(parts, counts, strict=True)]
+                        counts = np.array(counts)
                         starts = start + np.cumsum(counts) - counts
                         start += int(counts.sum())
                         yield pa.record_batch([pa.array([None if k == NO_ID else k for k in keys], pa.int64()), starts, counts,
-                                               pa.array([p[8:] for p in parts], pa.binary())],
+                                               pa.array(ids, pa.binary())],
                                               names=["doc_id", "start", "n_tokens", "ids"])
 
     return places.repartition(max(1, len(listed)), "name").mapInArrow(

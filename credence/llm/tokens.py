@@ -126,67 +126,55 @@ def encoder(path: str) -> TextEncoder:
     return _encoders[path]
 
 
-# Words whose normal form and cut are known here: printable characters below U+0250, but for a dotted capital I.
-_KNOWN_WORD = re.compile("[!-~\xa1-\xac\xae-įı-ɏ]+")
-_PARTS = re.compile(rf"'(?:[stmd]|re|ve|ll)|[{_LETTER}]+|[{_NUMBER}]|[^\s{_LETTER}{_NUMBER}]+")
-_WORD_END = "</w>"
+# Stands between words that are encoded together; as a control character it is a token of its own.
+_BETWEEN = "\x01"
+CACHED_WORDS = 1_000_000
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer file that drops white space and marks the last token of each word part.
+    """Encodes texts with a tokenizer file that drops white space, each distinct word once.
 
-    Texts are cut at white space and each distinct word is encoded once. Many
-    new words are encoded as one text, whose ids are told apart by the marks.
+    New words are encoded as one text with a mark between them, whose id tells
+    their ids apart.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        if spec["model"].get("end_of_word_suffix") != _WORD_END:
-            raise ValueError(f"{path} doesn't mark the ends of words")
-        self.added = [t["content"] for t in spec["added_tokens"]]
-        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.last[[i for token, i in spec["model"]["vocab"].items() if token.endswith(_WORD_END)]] = True
+        self.size = self.tokenizer.get_vocab_size()
+        mark = self.tokenizer.encode(f"a {_BETWEEN} a", add_special_tokens=False).ids
+        if len(mark) != 3 or mark != self.tokenizer.encode(f"a{_BETWEEN}a", add_special_tokens=False).ids:
+            raise ValueError(f"{path} doesn't drop white space")
+        self.mark = mark[1]
         self.ids: dict[bytes, bytes] = {}
 
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
     def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        known, parts, rest = [], [], []
+        mark = _BETWEEN.encode()
+        plain = [word for word in words if mark not in word]
+        ids = self._encode(f" {_BETWEEN} ".join([*(b"\n".join(plain).decode("utf-8", "replace").split("\n")), ""]))
+        cuts, data = (4 * np.flatnonzero(ids == self.mark)).tolist(), ids.tobytes()
+        found = {word: data[start:cut] for word, start, cut in zip(plain, [0, *(c + 4 for c in cuts)], cuts)}
         for word in words:
-            text = word.decode("utf-8", "replace")
-            if _KNOWN_WORD.fullmatch(text) and not any(a in text for a in self.added):
-                known.append((word, text))
-                parts.append(len(_PARTS.findall(text.lower())))
-            else:
-                rest.append((word, text))
-        found = {}
-        if known:
-            whole = " ".join(text for _, text in known)
-            ids = np.array(self.tokenizer.encode_batch_fast([whole], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.flatnonzero(self.last[ids]) + 1
-            cuts, data, start = ends[np.cumsum(parts) - 1], ids.tobytes(), 0
-            for (word, _), cut in zip(known, cuts.tolist(), strict=True):
-                found[word] = data[4 * start:4 * cut]
-                start = cut
-        encoded = self.tokenizer.encode_batch_fast([text for _, text in rest], add_special_tokens=False)
-        for (word, _), e in zip(rest, encoded, strict=True):
-            found[word] = np.array(e.ids, "<u4").tobytes()
+            if mark in word:
+                found[word] = self._encode(word.decode("utf-8", "replace")).tobytes()
         return found
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text as little-endian unsigned 32-bit numbers."""
         cut = [t.split() for t in texts]
         ids = self.ids
-        new = {word for words in cut for word in words if word not in ids}
+        new = set().union(*cut).difference(ids)
         if new:
             found = self._learn(list(new))
-            if len(ids) + len(found) <= CACHED_PIECES:
+            if len(ids) + len(found) <= CACHED_WORDS:
                 ids.update(found)
             else:
                 ids = ids | found
-        return [b"".join([ids[word] for word in words]) for words in cut]
+        return [b"".join(map(ids.__getitem__, words)) for words in cut]
 
 
 _word_encoders: dict[str, WordEncoder] = {}

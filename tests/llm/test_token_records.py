@@ -50,7 +50,7 @@ def test_words_are_encoded_as_by_the_tokenizer(tokenizer):
 
 
 def test_documents_come_back_in_order(spark, tokenizer, tmp_path, monkeypatch):
-    monkeypatch.setattr(token_records, "FILE_BYTES", 20_000)
+    monkeypatch.setattr(token_records, "FILE_BYTES", 8_000)
     rows = [(i * 3, t, "x", 1) for i, t in enumerate(TEXTS)] + [(None, "no id", "x", 1), (6, "id again", "x", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, part string, tokens int").repartition(5)
     folder = f"file://{tmp_path}"
