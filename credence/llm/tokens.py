@@ -128,14 +128,17 @@ def encoder(path: str) -> TextEncoder:
 
 # Stands between words that are encoded together; as a control character it is a token of its own.
 _BETWEEN = "\x01"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
+_SIMPLE_WORD = re.compile(b"([A-Za-z]+)([.,;:!?]*)")
+_WORD_END = "</w>"
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer file that drops white space, each distinct word once.
 
     New words are encoded as one text with a mark between them, whose id tells
-    their ids apart.
+    their ids apart. Those of the letters A to Z are merged by rank if the file
+    allows it, which is several times faster.
     """
 
     def __init__(self, path: str):
@@ -147,17 +150,62 @@ class WordEncoder:
         if len(mark) != 3 or mark != self.tokenizer.encode(f"a{_BETWEEN}a", add_special_tokens=False).ids:
             raise ValueError(f"{path} doesn't drop white space")
         self.mark = mark[1]
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        self.ranks = self._ranks(spec)
+        self.width = np.ones(self.size + 256, np.int64)
+        for token, i in spec["model"]["vocab"].items():
+            self.width[i] = len(token.removesuffix(_WORD_END))
         self.ids: dict[bytes, bytes] = {}
 
+    @staticmethod
+    def _ranks(spec: dict):
+        """Merges of lower-case words whose last letter, which has tokens of its own, is written as a capital.
+
+        None if ids don't follow the order of merges.
+        """
+        import tiktoken
+
+        if spec["model"].get("end_of_word_suffix") != _WORD_END or "Lowercase" not in json.dumps(spec["normalizer"]):
+            return None
+        vocabulary = spec["model"]["vocab"]
+        order = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in spec["model"]["merges"]]
+        if order != sorted(order):
+            return None
+        ranks = {}
+        for token, i in vocabulary.items():
+            letters = token.removesuffix(_WORD_END)
+            if re.fullmatch("[a-z]+", letters):
+                ranks[(letters if letters == token else letters[:-1] + letters[-1].upper()).encode()] = i
+        free = max(vocabulary.values()) + 1  # the library wants every byte to have a rank
+        others = [bytes([b]) for b in range(256) if bytes([b]) not in ranks]
+        ranks |= {b: free + i for i, b in enumerate(others)}
+        return tiktoken.Encoding("words", pat_str="[a-z]*[A-Z]", mergeable_ranks=ranks, special_tokens={})
+
+    def _merge(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of words of lower-case letters."""
+        ids = np.array(self.ranks.encode_ordinary(b"".join(w[:-1] + w[-1:].upper() for w in words).decode()), "<u4")
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        cuts = 4 * np.searchsorted(np.cumsum(self.width[ids]), ends) + 4
+        data, starts = ids.tobytes(), np.append(0, cuts[:-1]).tolist()
+        return {word: data[start:cut] for word, start, cut in zip(words, starts, cuts.tolist(), strict=True)}
+
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
+        found = {}
+        if self.ranks:
+            parts = {word: match.groups() for word in words if (match := _SIMPLE_WORD.fullmatch(word))}
+            letters = self._merge(list({a.lower() for a, _ in parts.values()}))
+            signs = {b: self._encode(b.decode()).tobytes() for b in {b for _, b in parts.values()}}
+            found = {word: letters[a.lower()] + signs[b] for word, (a, b) in parts.items()}
+            words = [word for word in words if word not in parts]
         mark = _BETWEEN.encode()
         plain = [word for word in words if mark not in word]
         ids = self._encode(f" {_BETWEEN} ".join([*(b"\n".join(plain).decode("utf-8", "replace").split("\n")), ""]))
         cuts, data = (4 * np.flatnonzero(ids == self.mark)).tolist(), ids.tobytes()
-        found = {word: data[start:cut] for word, start, cut in zip(plain, [0, *(c + 4 for c in cuts)], cuts)}
+        found |= {word: data[start:cut] for word, start, cut in zip(plain, [0, *(c + 4 for c in cuts)], cuts)}
         for word in words:
             if mark in word:
                 found[word] = self._encode(word.decode("utf-8", "replace")).tobytes()
