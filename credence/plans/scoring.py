@@ -59,7 +59,7 @@ def score_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _scored_labelled(spark, base_dir).select(
         "label", "bureau_score",
         F.explode(F.array(F.year("apply_dt"), F.lit(None).cast("int"))).alias("year"))
-    return metrics.auc_by_group(rows, "label", "bureau_score", ["year"])
+    return metrics.auc_by_group(rows, "label", "bureau_score", ["year"]).drop("distinct_scores")
 
 
 def score_log_loss(spark: SparkSession, base_dir: str) -> DataFrame:
