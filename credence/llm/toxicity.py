@@ -7,8 +7,10 @@ by Nyström's method: a word is described by its likeness to some landmark words
 As the machine is linear in that description, it comes down to one weight per
 subsequence, and scoring a word needs no comparison with the landmarks.
 
-The machine learns from the words of sentences in labelled documents. A
-document's score is the calibrated sum of how strongly its worst words speak.
+The machine learns from the words of sentences in labelled documents. Letters
+that stand alone in a row are also read together, so spaces hide no insult. A
+document's score is the calibrated sum of how strongly its worst words speak;
+repeating a word changes nothing. Rows with equal texts get equal scores.
 """
 
 from __future__ import annotations
@@ -17,21 +19,21 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credence.llm import words as w
-from credence.session import table_path
+from credence.session import run_folder, table_path
 
 DECAY = 0.35
 REACH = 6  # letters from the first to the last of a subsequence
 STEPS = [(a, b) for a in range(1, REACH) for b in range(a + 1, REACH + 1)]
-# Labelled documents, words and landmarks that the machine learns from, at most.
+# Labelled documents that the machine learns from, and landmarks, at most.
 TRAINING_DOCUMENTS = 20_000
-TRAINING_WORDS = 40_000
 LANDMARKS = 256
+FIT_TASKS = 16
+SPELLED = 8  # letters standing alone that are read as one word
 WORST = 5
 TOXIC = 0.3
 # Letters of a word for the kernel; digits and marks between them are skipped.
@@ -68,61 +70,125 @@ def word_scores(texts: list[bytes], weights: np.ndarray) -> np.ndarray:
     return total / _lengths(texts)
 
 
-def fit_words(words: pd.DataFrame, toxic_docs: int, clean_docs: int) -> np.ndarray:
-    """One weight per subsequence, from words with the numbers of toxic and clean documents they occur in."""
-    texts = words["word"].tolist()
-    toxic, clean = words["toxic"].to_numpy() / max(toxic_docs, 1), words["clean"].to_numpy() / max(clean_docs, 1)
-    strength = np.log((toxic + 0.5 / max(toxic_docs, 1)) / (clean + 0.5 / max(clean_docs, 1))) * np.sqrt(words["toxic"] + words["clean"])
-    order = np.argsort(-strength.to_numpy(), kind="stable")
-    chosen = np.unique(np.concatenate([order[:LANDMARKS * 3 // 4], np.arange(min(len(texts), LANDMARKS // 4))]))
-    table = np.zeros((1 << 15, len(chosen)), np.float32)
-    for word, code, weight in subsequences([texts[i] for i in chosen]):
-        np.add.at(table, (code, word), weight)
-    table /= _lengths([texts[i] for i in chosen])
-    likeness = np.zeros((len(texts), len(chosen)), np.float32)
-    for start in range(0, len(texts), 2000):
-        part = texts[start:start + 2000]
-        for word, code, weight in subsequences(part):
-            np.add.at(likeness, start + word, table[code] * np.float32(weight))
-    likeness /= _lengths(texts)[:, None]
-    values, vectors = np.linalg.eigh(likeness[chosen].astype(float))
+def _likeness(texts: list[bytes], table: np.ndarray) -> np.ndarray:
+    """Kernel values between words and the landmarks whose subsequence weights are the columns of ``table``."""
+    total = np.zeros((len(texts), table.shape[1]), np.float32)
+    for word, code, weight in subsequences(texts):
+        if len(word):
+            begin = np.flatnonzero(np.diff(word, prepend=-1))
+            total[word[begin]] += np.float32(weight) * np.add.reduceat(table[code], begin)
+    return total / _lengths(texts)[:, None].astype(np.float32)
+
+
+def fit_words(words: DataFrame, toxic_docs: int, clean_docs: int) -> np.ndarray:
+    """One weight per subsequence, from words with the numbers of toxic and clean documents they occur in.
+
+    The words stay in Spark. A step of the fit adds up one small matrix per
+    task, so that the driver's memory doesn't depend on how many words there are.
+    """
+    toxic, clean = max(toxic_docs, 1), max(clean_docs, 1)
+    strength = F.log((F.col("toxic") + 0.5) / toxic * clean / (F.col("clean") + 0.5)) * F.sqrt(F.col("toxic") + F.col("clean"))
+    telling = words.orderBy(strength.desc(), "word").limit(LANDMARKS * 3 // 4)
+    frequent = words.orderBy(F.desc(F.col("toxic") + F.col("clean")), "word").limit(LANDMARKS // 4)
+    landmarks = sorted({bytes(r["word"]) for r in telling.union(frequent).collect()})
+    if not landmarks:
+        return np.zeros(1 << 15, np.float32)
+    table = np.zeros((1 << 15, len(landmarks)), np.float32)
+    for word, code, weight in subsequences(landmarks):
+        np.add.at(table, (code, word), np.float32(weight))
+    table /= _lengths(landmarks).astype(np.float32)
+    values, vectors = np.linalg.eigh(_likeness(landmarks, table).astype(float))
     keep = values > 1e-3
-    root = vectors[:, keep] / np.sqrt(values[keep])
-    x = np.column_stack([likeness @ root, np.ones(len(texts))])
-    # Each word is an example of either class, as heavy as the share of that class's documents that hold it.
-    weight, beta = np.concatenate([toxic, clean]), np.zeros(x.shape[1])
-    y, both = np.repeat([1.0, -1.0], len(texts)), np.concatenate([x, x])
+    table = table @ (vectors[:, keep] / np.sqrt(values[keep])).astype(np.float32)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 2000):
+                part = batch.slice(start, 2000)
+                x = _likeness(part.column(0).to_pylist(), table)
+                yield pa.record_batch([pa.array([row.tobytes() for row in x], pa.binary()), *part.columns[1:]], names=["x", "toxic", "clean"])
+
+    folder = run_folder(words.sparkSession, "toxicity-words")
+    words.select("word", "toxic", "clean").repartition(FIT_TASKS).mapInArrow(
+        describe, "x binary, toxic long, clean long").write.parquet(folder)
+    described, size = words.sparkSession.read.parquet(folder).coalesce(FIT_TASKS), table.shape[1] + 1
+    beta = np.zeros(size)
     for _ in range(15):  # Newton steps for the squared hinge loss
-        inside = y * (both @ beta) < 1
-        own, part = both[inside], weight[inside]
-        beta = np.linalg.solve((own * part[:, None]).T @ own + 1e-2 * np.eye(len(beta)), (own * part[:, None]).T @ y[inside])
-    return (table @ (root @ beta[:-1])).astype(np.float32)
+        def add_up(batches: Iterator[pa.RecordBatch], beta: np.ndarray = beta) -> Iterator[pa.RecordBatch]:
+            # Each word is an example of either class, as heavy as the share of that class's documents that hold it.
+            square, side = np.zeros((size, size)), np.zeros(size)
+            for batch in batches:
+                x = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.float32).reshape(len(batch), size - 1)
+                x = np.column_stack([x, np.ones(len(batch))])
+                value = x @ beta
+                for_toxic = np.where(value < 1, batch.column(1).to_numpy() / toxic, 0)
+                for_clean = np.where(value > -1, batch.column(2).to_numpy() / clean, 0)
+                square += (x * (for_toxic + for_clean)[:, None]).T @ x
+                side += x.T @ (for_toxic - for_clean)
+            yield pa.record_batch({"sums": pa.array([np.vstack([square, side]).tobytes()], pa.binary())})
+
+        parts = [np.frombuffer(r["sums"]).reshape(size + 1, size) for r in described.mapInArrow(add_up, "sums binary").collect()]
+        sums, before = np.sum(parts, axis=0), beta
+        beta = np.linalg.solve(sums[:-1] + 1e-2 * np.eye(size), sums[-1])
+        if np.abs(beta - before).max() < 1e-6:
+            break
+    return table @ beta[:-1].astype(np.float32)
+
+
+def units(texts: list[bytes]) -> w.Words:
+    """The words of each text, and what letters standing alone spell together.
+
+    Of three or more such letters in a row, every window of ``SPELLED`` is a
+    unit; fewer than that are one. The kernel skips the spaces between them.
+    """
+    words = w.split(texts, w.LOWER)
+    doc = words.doc
+    alone = (words.ends - words.starts == 1) & (words.data[words.starts] >= ord("a")) & (words.data[words.starts] <= ord("z"))
+    joined = np.zeros(len(doc) + 1, bool)  # whether a letter goes on from the one before
+    joined[1:-1] = alone[1:] & alone[:-1] & (doc[1:] == doc[:-1])
+    begin, end = np.flatnonzero(alone & ~joined[:-1]), np.flatnonzero(alone & ~joined[1:]) + 1
+    begin, end = begin[end - begin >= 3], end[end - begin >= 3]
+    times = np.maximum(end - begin - SPELLED + 1, 1)
+    start = np.repeat(begin - np.cumsum(times) + times, times) + np.arange(times.sum())
+    stop = np.minimum(start + SPELLED, np.repeat(end, times))
+    every = np.concatenate([doc, doc[start]])
+    order = np.argsort(every, kind="stable")
+    return w.Words(words.data, np.concatenate([words.starts, words.starts[start]])[order],
+                   np.concatenate([words.ends, words.ends[stop - 1]])[order], np.searchsorted(every[order], np.arange(len(texts) + 1)))
 
 
 def _features(texts: list[bytes], weights: np.ndarray) -> np.ndarray:
     """Per text the values of its worst distinct words, highest first."""
-    words = w.split(texts, w.LOWER)
-    keys = words.hashes()
-    _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+    words = units(texts)
+    _, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
     values = word_scores([words.text(i) for i in first], weights)[which] if len(first) else np.zeros(0)
     out = np.full((len(texts), WORST), -1.0)
     for d, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
-        own, place = values[a:b], 0
-        if b - a > 4 * WORST:
-            own = own[own >= np.partition(own, -WORST)[-WORST]]
-        best = np.unique(own)[::-1][:WORST]
-        out[d, place:len(best)] = best
+        best = np.unique(values[a:b])[::-1][:WORST]
+        out[d, :len(best)] = best
     return np.clip(out, -1, 2)
 
 
 def _calibrate(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression, the constant last."""
-    x, beta = np.column_stack([features, np.ones(len(features))]), np.zeros(features.shape[1] + 1)
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        slope = x.T @ (labels - p) - 1e-2 * beta
-        beta += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(beta)), slope)
-    return beta
+    """Weights of a logistic regression, the constant last. None is below 0, so another insult never lowers a score.
+
+    Without labelled documents nothing counts as toxic.
+    """
+    used = np.ones(features.shape[1] + 1, bool)
+    if not len(labels):
+        return np.where(np.arange(len(used)) < len(used) - 1, 0.0, -30.0)
+    while True:
+        x = np.column_stack([features, np.ones(len(features))])[:, used]
+        beta = np.zeros(x.shape[1])
+        for _ in range(25):
+            p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
+            slope = x.T @ (labels - p) - 1e-2 * beta
+            beta += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(beta)), slope)
+        if (beta[:-1] >= 0).all():
+            out = np.zeros(len(used))
+            out[used] = beta
+            return out
+        used[np.flatnonzero(used)[:-1][beta[:-1] < 0]] = False
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +210,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, toxic in labelled(batches):
-            words = w.split(texts, w.LOWER)
+            words = units(texts)
             doc, keys = words.doc, words.hashes()
             _, once = np.unique(keys ^ doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True)
             _, first, which = np.unique(keys[once], return_index=True, return_inverse=True)
@@ -155,9 +221,10 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     counted = named.mapInArrow(count, "word binary, toxic long, clean long").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    words = counted.orderBy(F.desc(F.col("toxic") + F.col("clean")), "word").limit(TRAINING_WORDS).toPandas()
+    folder = run_folder(docs.sparkSession, "toxicity-counts")
+    counted.write.parquet(folder)
     toxic_docs = sum(label.values())
-    weights = fit_words(words, toxic_docs, len(label) - toxic_docs) if len(words) else np.zeros(1 << 15, np.float32)
+    weights = fit_words(docs.sparkSession.read.parquet(folder), toxic_docs, len(label) - toxic_docs)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, toxic in labelled(batches):

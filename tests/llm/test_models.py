@@ -50,3 +50,26 @@ def test_copies_do_not_narrow_a_band(spark):
     docs = spark.createDataFrame([(i, "xx", t) for i, t in enumerate(texts + texts[:1] * 160)], "doc_id long, lang string, text string")
     verdicts, _, _ = quality.quality_verdicts(spark, docs)
     assert verdicts.where("kept").count() == 200
+
+
+def test_insults_are_found_once_each_and_across_spaces(spark):
+    # Made-up words stand in for insults.
+    rng = np.random.default_rng(5)
+    plain = ["".join(rng.choice(list("aeionrst"), 6)) for _ in range(60)]
+    bad = ["zwuggop", "kvimpux"]
+    texts = [" ".join([*rng.choice(plain, 12), *(rng.choice(bad, 1) if i % 3 == 0 else [])]) for i in range(300)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int")
+    learnt = toxicity.train(docs, labels)
+    start = " ".join(plain[:12])
+    trials = [start, f"{start} zwuggop", f"{start} zwuggop" + " zwuggop" * 9, f"{start} z w u g g o p", f"{start} zwu-xggop",
+              f"{start} zwuggop kvimpux", None, "", "x " * 50_000]
+    odd = spark.createDataFrame([(1, t, i) for i, t in enumerate(trials)], "doc_id long, text string, score int")
+    score = {r["text"]: r["score"] for r in toxicity.score(odd.withColumn("doc_id", odd["score"]), *learnt).join(
+        odd.select("text", odd["score"].alias("doc_id")), "doc_id").collect()}
+    plain_score, once, often, spaced, inserted, both = (score[t] for t in trials[:6])
+    assert plain_score < toxicity.TOXIC <= min(once, spaced, inserted)
+    assert once == often <= both
+    assert score[None] == score[""] < toxicity.TOXIC and len(score) == len(trials)
+    empty = toxicity.train(docs.limit(0), labels.limit(0))
+    assert toxicity.score(odd, *empty).where("score < 0.01").count() == len(trials) and toxicity.score(docs.limit(0), *learnt).count() == 0
