@@ -1,15 +1,17 @@
 """Credentials in documents: candidates by pattern, false positives removed by a random forest.
 
 Everything runs as DataFrame functions. A candidate is a long run of key
-characters with a digit in it. Most such runs are no secrets (numbers,
-identifiers, file names), so a forest judges each one by its length, its
-changes between letters, digits and cases, how much of it dictionary words
-cover, the path or source it comes from, and the words before it.
+characters with a digit in it, or any value of six or more characters assigned
+to a credential's name. Most long runs are no secrets (numbers, identifiers,
+file names), nor is every assigned value ("password: required"), so a forest
+judges each one by its length, its changes between letters, digits and cases,
+how much of it dictionary words cover, the path or source it comes from, and
+the words before it. A value that repeats is judged at each of its places.
 
 The forest learns from labelled findings. Where none are given, those that
 speak for themselves are taken from the documents: values assigned to a
-credential's name are secrets; plain numbers, and values said to be a checksum,
-commit or other reference, are not. Each one is learnt twice, the second time
+credential's name are secrets unless they are short plain words; plain numbers,
+and values said to be a checksum, commit or other reference, are not. Each one is learnt twice, the second time
 without its neighbours, so that the forest also knows secrets by their looks.
 """
 
@@ -25,7 +27,11 @@ from credence.session import run_folder, table_path
 
 # Runs of at least 16 key characters, one of them a digit.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_-]{16,}+=*+"
-CREDENTIAL = r"(?i)(token|secret|passw(or)?d|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credential)s?[\"']?\s*(:=|=>|=|:|\s)\s*[\"'`]?$"
+_NAMES = r"(?i)(?:token|secret|passw(?:or)?d|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credential)s?[\"']?\s*"
+CREDENTIAL = _NAMES + r"(:=|=>|=|:|\s)\s*[\"'`]?$"
+# Values assigned to a credential's name; a full stop or comma at the end is not part of them.
+ASSIGNED = _NAMES + r"(?::=|=>|=|:)\s*[\"'`]?([^\s\"'`\\<>(){}\[\],;]{5,}[^\s\"'`\\<>(){}\[\],;.:])"
+PLAIN_WORD = "^[A-Za-z]?[a-z._-]{1,14}$"
 REFERENCE = r"(?i)(sha-?\d*|md5|checksum|digest|commit|revision|uuid|guid|isbn|order|invoice|phone|card|iban|build|id)[\"']?\s*(=|:|#|\s)\s*[\"'`]?$"
 # Words that are common in identifiers, file names and placeholders.
 DICTIONARY = ("account", "address", "and", "archive", "backup", "build", "changeme", "class", "client", "config", "data", "default",
@@ -48,12 +54,16 @@ def _key(docs: DataFrame) -> Column:
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Distinct candidates of each document: key, value, path, and the text before the value's first place."""
+    """Distinct candidates of each document: key, value, path, and each different text before the value."""
     path = docs["source"].cast("string") if "source" in docs.columns else F.lit("")
-    found = docs.select(_key(docs).alias("key"), F.coalesce(path, F.lit("")).alias("path"), docs["text"],
-                        F.array_distinct(F.regexp_extract_all(docs["text"], F.lit(CANDIDATE), F.lit(0))).alias("values"))
-    # The text is shortened to what stands before each value before rows multiply.
-    near = F.expr(f"transform(values, v -> struct(v AS value, right(substring_index(text, v, 1), {BEFORE}) AS before))")
+    values = F.array_union(F.regexp_extract_all(docs["text"], F.lit(CANDIDATE), F.lit(0)),
+                           F.regexp_extract_all(docs["text"], F.lit(ASSIGNED), F.lit(1)))
+    found = docs.select(_key(docs).alias("key"), F.coalesce(path, F.lit("")).alias("path"), docs["text"], values.alias("values"))
+    # The text is shortened to what stands before each place of a value before rows multiply.
+    near = F.expr(f"""flatten(transform(values, v -> transform(
+        array_distinct(transform(slice(split(text, concat('\\\\Q', v, '\\\\E')), 1, size(split(text, concat('\\\\Q', v, '\\\\E'))) - 1),
+                                 part -> right(part, {BEFORE}))),
+        b -> struct(v AS value, b AS before))))""")
     return found.where(F.size("values") > 0).select("key", "path", F.explode(near).alias("f")).select("key", "path", "f.*")
 
 
@@ -77,7 +87,7 @@ def describe(findings: DataFrame) -> DataFrame:
 def evident(findings: DataFrame) -> DataFrame:
     """The findings that speak for themselves, with ``is_secret``."""
     secret = F.col("before").rlike(CREDENTIAL)
-    other = F.col("value").rlike("^[0-9-]+$") | F.col("before").rlike(REFERENCE)
+    other = F.col("value").rlike("^[0-9-]+$") | F.col("value").rlike(PLAIN_WORD) | F.col("before").rlike(REFERENCE)
     return findings.withColumn("is_secret", F.when(other, 0).when(secret, 1)).where("is_secret IS NOT NULL")
 
 
@@ -110,7 +120,8 @@ def find_secrets(spark: SparkSession, docs: DataFrame, labelled: DataFrame | Non
 
     ``labelled`` holds reviewed findings (value, before, path, is_secret).
     NULL and empty texts have no candidates. A value that repeats in a document
-    is judged once, by its first place.
+    has a row for each different text before it; its highest score counts.
+    Rows with the same id are one document.
     """
     folder = run_folder(spark, "secrets")
     candidates(docs).write.parquet(folder)
@@ -118,12 +129,17 @@ def find_secrets(spark: SparkSession, docs: DataFrame, labelled: DataFrame | Non
     return judge(found, train(evident(found) if labelled is None else labelled))
 
 
+def _hide(text: Column, value: Column) -> Column:
+    """``text`` without ``value``, but for places where it is part of a longer word."""
+    return F.regexp_replace(text, F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), value, F.lit(r"\E(?![A-Za-z0-9])")), F.lit(HIDDEN))
+
+
 def redact(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns, each secret in the text replaced by a mark. Longer values go first."""
     longest = F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a))
     found = find_secrets(spark, docs).where("score >= 0.5").groupBy("key").agg(longest.alias("found"))
     rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"), _key(docs).alias("key"))
-    text = F.aggregate(F.coalesce("found", F.array().cast("array<string>")), F.col("row.text"), lambda t, v: F.replace(t, v, F.lit(HIDDEN)))
+    text = F.aggregate(F.coalesce("found", F.array().cast("array<string>")), F.col("row.text"), _hide)
     joined = rows.join(found, "key", "left").withColumn("clean", text)
     return joined.select(*(F.col("clean").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
@@ -133,9 +149,9 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(base_dir, "documents"))
     secret = F.col("score") >= 0.5
     found = find_secrets(spark, docs).groupBy("key").agg(
-        F.count("*").alias("candidates"), F.count_if(secret).alias("secrets"), F.max("score").alias("score"),
+        F.size(F.collect_set("value")).cast("long").alias("candidates"), F.max("score").alias("score"),
         F.array_sort(F.collect_set(F.when(secret, F.sha2("value", 256)))).alias("digests"))
     # Only documents without an id need their text for the key.
     return docs.select("doc_id", _key(docs).alias("key")).join(found, "key", "left").select(
-        "doc_id", F.coalesce("candidates", F.lit(0)).alias("n_candidates"), F.coalesce("secrets", F.lit(0)).alias("n_secrets"),
+        "doc_id", F.coalesce("candidates", F.lit(0)).alias("n_candidates"), F.greatest(F.size("digests"), F.lit(0)).cast("long").alias("n_secrets"),
         F.coalesce("score", F.lit(0.0)).alias("score"), F.coalesce("digests", F.array().cast("array<string>")).alias("secret_sha256"))

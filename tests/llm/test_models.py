@@ -42,6 +42,20 @@ def test_secrets_are_redacted_and_numbers_stay(spark):
     assert all(clean[i] == texts[i] for i in range(12, len(texts)))
 
 
+def test_assigned_values_are_judged_at_each_place(spark):
+    # All keys, passwords and numbers here are made up for the test.
+    key = "9f8e7d6c5b4a39281706f5e4d3c2b1a098765432"
+    turned = [key[i:] + key[:i] for i in range(24)]
+    texts = [f'token = "{k}" and more' for k in turned[:12]] + [f"commit id: {k} is old" for k in turned[12:]]
+    texts += [f"password = Ab{i}ub4dor&{i}x" for i in range(12)] + [f"password: {word} here" for word in ("required", "optional", "missing") * 4]
+    hidden = {"password = Tr0ub4dor&3": "Tr0ub4dor&3", f"commit id: {turned[0]}, later api_key = {turned[0]}": turned[0]}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, *hidden])], "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in secrets.redact(spark, docs).collect()}
+    for i, (text, value) in enumerate(hidden.items(), len(texts)):
+        assert clean[i] == text.replace(value, secrets.HIDDEN)
+    assert all(clean[i] == texts[i] for i in [*range(12, 24), *range(36, 48)])
+
+
 def test_copies_do_not_narrow_a_band(spark):
     # The texts are made up for the test: random words, one text copied 160 times.
     rng = np.random.default_rng(3)
