@@ -15,8 +15,7 @@ index travels to the tasks, so its size does not depend on the benchmark's.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credence.llm import words as w
-from credence.session import table_path
+from credence.session import run_folder, table_path
 
 SHINGLE = 5
 
@@ -67,7 +66,7 @@ def _passages(items: DataFrame, item_id: str, window: int) -> DataFrame:
 class _Index:
     """A block of passages, their shingles, and later the rarest shingle of each."""
 
-    def __init__(self, rows: list, window: int):
+    def __init__(self, rows: tuple, window: int):
         self.items = [r["item"] for r in rows]
         self.length = np.array([len(r["words"]) // 8 for r in rows], np.int64)
         self.words = np.zeros((len(rows), window), np.uint64)
@@ -88,7 +87,7 @@ class _Index:
 
     def choose(self, frequency: dict[int, int]) -> None:
         """Keep each passage's rarest shingle as its key."""
-        self.keys = {}
+        self.keys = {} if self.items else {1: (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))}
         for width in self.widths:
             passage, offset, found = self.shingles(width)
             rarity = np.array([frequency.get(int(x), 0) for x in found.view(np.int64)])
@@ -100,6 +99,8 @@ class _Index:
 
 def _frequencies(docs: DataFrame, index: _Index) -> dict[int, int]:
     """How often each shingle of the block occurs in all documents."""
+    if not index.items:
+        return {}
     wanted = {width: np.unique(index.shingles(width)[2]) for width in index.widths}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,22 +189,26 @@ def find_passages(docs: DataFrame, items: DataFrame, *, doc_id: str = "doc_id",
     items with an occurring passage). Words are runs of ASCII digits and
     letters, lower-cased, and non-ASCII characters. NULL or empty texts have
     no words: such documents have no hits, such items no passages. An item
-    with a NULL id has the id ''. Several blocks of passages need ``doc_id``
-    to be unique. Other columns of either table are ignored.
+    with a NULL id has the id ''. Other columns of either table are ignored.
     """
-    blocks = (_Index(rows, window) for rows in batched(_passages(items, item_id, window).toLocalIterator(), block_passages))
-    found = []
-    for index in blocks:
-        index.choose(_frequencies(docs, index))
-        found.append(_search(docs, doc_id, index))
-    if not found:
-        index = _Index([], window)
-        index.keys = {1: (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))}
-        found = [_search(docs, doc_id, index)]
-    out = found[0]
-    if len(found) > 1:
-        out = reduce(DataFrame.unionAll, found).groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
+    def search(rows: DataFrame, column: str, block: tuple) -> DataFrame:
+        index = _Index(block, window)
+        index.choose(_frequencies(rows, index))
+        return _search(rows, column, index)
+
+    blocks = batched(_passages(items, item_id, window).toLocalIterator(), block_passages)
+    first, second = next(blocks, ()), next(blocks, ())
+    if not second:
+        out = search(docs, doc_id, first)
+    else:
+        # Rows get numbers of their own, as ids may repeat. A block's finds are written before the next one is read.
+        spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "passages")
+        docs.select(F.struct(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id")).alias("doc_id"), "text") \
+            .write.parquet(f"{folder}/documents")
+        for number, block in enumerate(chain((first, second), blocks)):
+            search(spark.read.parquet(f"{folder}/documents"), "doc_id", block).write.parquet(f"{folder}/found/block={number}")
+        out = spark.read.parquet(f"{folder}/found").groupBy("doc_id.row").agg(
+            F.any_value("doc_id.id").alias("doc_id"), F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     return out.select("doc_id", "n_words", F.expr(_COVERED).alias("n_hit"), "spans", "items")
 
