@@ -222,7 +222,9 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
         store.create_dir(path, recursive=True)
     write_archives(pages.where("page_id IS NOT NULL"), raw).write.parquet(f"{folder}/records")
     records = spark.read.parquet(f"{folder}/records")
-    normalise(revisits(records).repartition("archive"), raw, final).write.parquet(f"{folder}/archives")
+    # Rows are few and small but stand for whole archives: one task each.
+    tasks = max(1, records.select("archive").distinct().count())
+    normalise(revisits(records).repartitionByRange(tasks, "archive"), raw, final).write.parquet(f"{folder}/archives")
     return read_archives(spark.read.parquet(f"{folder}/archives"), final)
 
 
