@@ -10,6 +10,10 @@ rare they are in all documents; a matching window must hold one of the first
 few (prefix filter), and such a word is passed over if too few of the
 template's words stand within reach of it (positional filter). The windows
 around what is left are compared in full.
+
+Where one template's words are all part of another's, as the GPL's notice is of
+the LGPL's, the more specific one wins: the words that meet the shorter template
+must not enclose a word that only the longer one has.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Openings of common licence notices, with their labels.
+# Parts of common licence notices, with their labels.
 TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files to deal in the software without restriction"),
@@ -43,6 +47,10 @@ TEMPLATES = [
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
             "that the following conditions are met"),
     ("cc-by-sa", "licensed under cc by sa"),
+    ("cc-by-nc-sa", "licensed under cc by nc sa"),
+    # Conditions that follow the opening, for files that quote only these.
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial "
+            "portions of the software"),
 ]
 CONTAINED = 90  # per cent of a template's words
 
@@ -66,9 +74,21 @@ class _Template:
         self.least = -(-CONTAINED * len(found) // 100)
         self.prefix = self.words[:len(found) - self.least + 1]
         self.reach = 3 * len(text.split()) // 2
+        self.others = self.words[:0]
+
+    def know(self, templates: list[_Template]) -> None:
+        """Note the words that set more specific templates apart from this one."""
+        wider = [t.words for t in templates if len(t.words) > len(self.words) and np.isin(self.words, t.words).all()]
+        self.others = np.setdiff1d(np.concatenate([self.words[:0], *wider]), self.words)
+
+    def is_own(self, hashes: np.ndarray) -> bool:
+        """Whether the fewest words from the start of ``hashes`` that meet the template hold none of a more specific one."""
+        found, first = np.unique(hashes, return_index=True)
+        end = np.sort(first[np.isin(found, self.words)])[self.least - 1]
+        return not np.isin(hashes[:end], self.others).any()
 
     def compare(self, hashes: np.ndarray, at: np.ndarray, line: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Texts of the windows that pass the filters, and how many of the template's distinct words each holds.
+        """First words of the windows that pass the filters, and how many of the template's distinct words each holds.
 
         Takes the hashes, places, lines and texts of words, in order. Only windows
         that start at a word of the template matter.
@@ -81,7 +101,7 @@ class _Template:
         low = np.maximum(low, np.searchsorted(text, text))
         rare = rare[np.searchsorted(low, rare, "right") - low[rare] >= self.least]
         if not len(rare):
-            return text[:0], rare
+            return rare, rare
         # A word counts in the windows that reach it and start after its last occurrence.
         order = np.argsort(hashes, kind="stable")
         same = hashes[order[1:]] == hashes[order[:-1]]
@@ -89,7 +109,7 @@ class _Template:
         since[order[1:][same]] = np.maximum(low[order[1:][same]], order[:-1][same] + 1)
         held = np.cumsum(np.bincount(since, minlength=len(own))) - np.arange(len(own))
         starts = np.flatnonzero(w.cover(low[rare], rare + 1, len(own)))
-        return text[starts], held[starts]
+        return own[starts], held[starts]
 
 
 def _lines(texts: list[bytes], words: w.Words) -> np.ndarray:
@@ -127,6 +147,8 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", phrases: dict[str, st
     wanted = np.unique(np.concatenate([w.split([t.encode()], w.ALPHANUMERIC).hashes() for _, t in templates]))
     frequency = _word_counts(docs, wanted)
     notices = [_Template(label, text, frequency) for label, text in templates]
+    for t in notices:
+        t.know(notices)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in w.slices(batches):
@@ -140,12 +162,15 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", phrases: dict[str, st
                     labels[d].add(phrase.label)
                     scores[d] = 1.0
             at = np.flatnonzero(np.isin(hashes, wanted))
-            line = _lines(texts, words)[at]
+            line, near, text = _lines(texts, words)[at], hashes[at], doc[at]
+            last = np.searchsorted(text, np.arange(len(texts)), "right")
             for t in notices:
-                text, held = t.compare(hashes[at], at, line, doc[at])
-                np.maximum.at(scores, text, held / len(t.words))
-                for d in np.unique(text[held >= t.least]).tolist():
-                    labels[d].add(t.label)
+                start, held = t.compare(near, at, line, text)
+                np.maximum.at(scores, text[start], held / len(t.words))
+                for i in start[held >= t.least].tolist():
+                    d = text[i]
+                    if t.label not in labels[d] and (not len(t.others) or t.is_own(near[i:last[d]])):
+                        labels[d].add(t.label)
             yield pa.record_batch([batch.column(0), pa.array(np.diff(words.first), pa.int64()),
                                    pa.array(places, pa.list_(pa.struct([("start", pa.int64()), ("label", pa.string())]))),
                                    pa.array([sorted(x) for x in labels], pa.list_(pa.string())), pa.array(scores)],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 import re
 import uuid
 from collections import Counter
@@ -101,6 +102,16 @@ def test_benchmark_passages_in_blocks_of_any_size(spark, docs, empty):
     assert contamination.find_passages(empty, items).count() == 0
 
 
+def test_blocks_of_passages_keep_repeated_and_missing_ids(spark):
+    rows = [(1, PASSAGE), (1, PASSAGE), (1, "other words"), (None, PASSAGE), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([("a", PASSAGE), ("b", "other words")], "item_id string, text string")
+    want = sorted([("1", 60, "a"), ("1", 60, "a"), ("1", 2, "b"), ("None", 60, "a"), ("None", 0, "")])
+    for block in (7, 200_000):
+        found = contamination.find_passages(docs, items, block_passages=block).collect()
+        assert sorted((str(r["doc_id"]), r["n_hit"], ",".join(r["items"])) for r in found) == want
+
+
 def test_surface_statistics():
     found = quality.surface([(t or "").encode() for t in TEXTS])
     for i, text in enumerate(TEXTS):
@@ -130,6 +141,39 @@ def test_wrapped_license_notices(spark):
     assert labels[len(notices)] == labels[len(notices) + 1] == []
 
 
+def test_the_most_specific_license_notice_wins(spark):
+    texts = {"licensed under the GNU Lesser General Public License": ["lgpl"],
+             "licensed under the GNU Affero General Public License": ["agpl"],
+             "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc", "cc-by-nc-sa"], "licensed under CC BY-SA": ["cc-by-sa"],
+             "the tool is licensed under the GNU General Public License, its core is "
+             "licensed under the GNU Lesser General Public License": ["gpl", "lgpl"],
+             "licensed under the GNU General Public License": ["gpl"]}
+    docs = spark.createDataFrame([(t, t, 1) for t in texts], "doc_id string, text string, score int")
+    assert {r["doc_id"]: r["labels"] for r in licenses.find_licenses(docs).collect()} == texts
+
+
+def test_license_notices_equal_a_plain_search(spark):
+    # Random word orders, made up for the test. No template's words are part of another's.
+    templates = [("x", "a b c d e f g h i j"), ("y", "k l m n a b")]
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice("abcdefghijklmnopq") + rng.choice(["", "", "", "\n"]) for _ in range(rng.randrange(60))) for _ in range(400)]
+
+    def plain(text: str) -> list[str]:
+        found, words = set(), [(w, n) for n, line in enumerate(text.split("\n")) for w in line.split()]
+        for label, template in templates:
+            own = template.split()
+            for i, (_, line) in enumerate(words):
+                window = {w for k, (w, n) in enumerate(words[i:]) if k < 3 * len(own) // 2 or n == line}
+                if 10 * len(window & set(own)) >= 9 * len(own):
+                    found.add(label)
+        return sorted(found)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = licenses.find_licenses(docs, phrases={}, templates=templates).collect()
+    assert {r["doc_id"]: r["labels"] for r in rows} == {i: plain(t) for i, t in enumerate(texts)}
+    assert len({tuple(r["labels"]) for r in rows}) > 2
+
+
 def test_packing_restores_every_document(spark, docs):
     import os
 
