@@ -83,8 +83,9 @@ def _likeness(texts: list[bytes], table: np.ndarray) -> np.ndarray:
 def fit_words(words: DataFrame, toxic_docs: int, clean_docs: int) -> np.ndarray:
     """One weight per subsequence, from words with the numbers of toxic and clean documents they occur in.
 
-    The words stay in Spark. A step of the fit adds up one small matrix per
-    task, so that the driver's memory doesn't depend on how many words there are.
+    The words stay in Spark. A step of the fit (two or three suffice) adds up one
+    small matrix per task, so that neither the driver's memory nor the disk
+    depends on how many words there are.
     """
     toxic, clean = max(toxic_docs, 1), max(clean_docs, 1)
     strength = F.log((F.col("toxic") + 0.5) / toxic * clean / (F.col("clean") + 0.5)) * F.sqrt(F.col("toxic") + F.col("clean"))
@@ -101,33 +102,22 @@ def fit_words(words: DataFrame, toxic_docs: int, clean_docs: int) -> np.ndarray:
     keep = values > 1e-3
     table = table @ (vectors[:, keep] / np.sqrt(values[keep])).astype(np.float32)
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 2000):
-                part = batch.slice(start, 2000)
-                x = _likeness(part.column(0).to_pylist(), table)
-                yield pa.record_batch([pa.array([row.tobytes() for row in x], pa.binary()), *part.columns[1:]], names=["x", "toxic", "clean"])
-
-    folder = run_folder(words.sparkSession, "toxicity-words")
-    words.select("word", "toxic", "clean").repartition(FIT_TASKS).mapInArrow(
-        describe, "x binary, toxic long, clean long").write.parquet(folder)
-    described, size = words.sparkSession.read.parquet(folder).coalesce(FIT_TASKS), table.shape[1] + 1
-    beta = np.zeros(size)
+    size = table.shape[1] + 1
+    examples, beta = words.select("word", "toxic", "clean").coalesce(FIT_TASKS), np.zeros(size)
     for _ in range(15):  # Newton steps for the squared hinge loss
         def add_up(batches: Iterator[pa.RecordBatch], beta: np.ndarray = beta) -> Iterator[pa.RecordBatch]:
             # Each word is an example of either class, as heavy as the share of that class's documents that hold it.
             square, side = np.zeros((size, size)), np.zeros(size)
-            for batch in batches:
-                x = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.float32).reshape(len(batch), size - 1)
-                x = np.column_stack([x, np.ones(len(batch))])
+            for part in (batch.slice(start, 2000) for batch in batches for start in range(0, len(batch), 2000)):
+                x = np.column_stack([_likeness(part.column(0).to_pylist(), table), np.ones(len(part))])
                 value = x @ beta
-                for_toxic = np.where(value < 1, batch.column(1).to_numpy() / toxic, 0)
-                for_clean = np.where(value > -1, batch.column(2).to_numpy() / clean, 0)
+                for_toxic = np.where(value < 1, part.column(1).to_numpy() / toxic, 0)
+                for_clean = np.where(value > -1, part.column(2).to_numpy() / clean, 0)
                 square += (x * (for_toxic + for_clean)[:, None]).T @ x
                 side += x.T @ (for_toxic - for_clean)
             yield pa.record_batch({"sums": pa.array([np.vstack([square, side]).tobytes()], pa.binary())})
 
-        parts = [np.frombuffer(r["sums"]).reshape(size + 1, size) for r in described.mapInArrow(add_up, "sums binary").collect()]
+        parts = [np.frombuffer(r["sums"]).reshape(size + 1, size) for r in examples.mapInArrow(add_up, "sums binary").collect()]
         sums, before = np.sum(parts, axis=0), beta
         beta = np.linalg.solve(sums[:-1] + 1e-2 * np.eye(size), sums[-1])
         if np.abs(beta - before).max() < 1e-6:
@@ -215,14 +205,15 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             _, once = np.unique(keys ^ doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True)
             _, first, which = np.unique(keys[once], return_index=True, return_inverse=True)
             own = toxic[doc[once]]
-            yield pa.record_batch({"word": pa.array([words.text(once[i]) for i in first], pa.binary()),
+            # Words with equal letters are one to the kernel.
+            yield pa.record_batch({"word": pa.array([words.text(once[i]).translate(None, _LETTERS) for i in first], pa.binary()),
                                    "toxic": np.bincount(which, own, len(first)).astype(np.int64),
                                    "clean": np.bincount(which, 1 - own, len(first)).astype(np.int64)})
 
     counted = named.mapInArrow(count, "word binary, toxic long, clean long").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     folder = run_folder(docs.sparkSession, "toxicity-counts")
-    counted.write.parquet(folder)
+    counted.repartition(FIT_TASKS).write.parquet(folder)
     toxic_docs = sum(label.values())
     weights = fit_words(docs.sparkSession.read.parquet(folder), toxic_docs, len(label) - toxic_docs)
 
