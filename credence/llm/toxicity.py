@@ -30,7 +30,7 @@ DECAY = 0.35
 REACH = 6  # letters from the first to the last of a subsequence
 STEPS = [(a, b) for a in range(1, REACH) for b in range(a + 1, REACH + 1)]
 # Labelled documents that the machine learns from, and landmarks, at most.
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 10_000
 LANDMARKS = 256
 FIT_TASKS = 16
 SPELLED = 8  # letters standing alone that are read as one word
@@ -70,10 +70,20 @@ def word_scores(texts: list[bytes], weights: np.ndarray) -> np.ndarray:
     return total / _lengths(texts)
 
 
-def _likeness(texts: list[bytes], table: np.ndarray) -> np.ndarray:
-    """Kernel values between words and the landmarks whose subsequence weights are the columns of ``table``."""
+def _landmark_table(landmarks: list[bytes]) -> np.ndarray:
+    """Subsequence weights of each landmark, one column each."""
+    table = np.zeros((1 << 15, len(landmarks)), np.float32)
+    for word, code, weight in subsequences(landmarks):
+        np.add.at(table, (code, word), np.float32(weight))
+    return table / _lengths(landmarks).astype(np.float32)
+
+
+def _likeness(texts: list[bytes], table: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Kernel values between words and landmarks; ``known`` marks the subsequences that some landmark has."""
     total = np.zeros((len(texts), table.shape[1]), np.float32)
     for word, code, weight in subsequences(texts):
+        shared = known[code]
+        word, code = word[shared], code[shared]
         if len(word):
             begin = np.flatnonzero(np.diff(word, prepend=-1))
             total[word[begin]] += np.float32(weight) * np.add.reduceat(table[code], begin)
@@ -94,22 +104,20 @@ def fit_words(words: DataFrame, toxic_docs: int, clean_docs: int) -> np.ndarray:
     landmarks = sorted({bytes(r["word"]) for r in telling.union(frequent).collect()})
     if not landmarks:
         return np.zeros(1 << 15, np.float32)
-    table = np.zeros((1 << 15, len(landmarks)), np.float32)
-    for word, code, weight in subsequences(landmarks):
-        np.add.at(table, (code, word), np.float32(weight))
-    table /= _lengths(landmarks).astype(np.float32)
-    values, vectors = np.linalg.eigh(_likeness(landmarks, table).astype(float))
+    table = _landmark_table(landmarks)
+    values, vectors = np.linalg.eigh(_likeness(landmarks, table, table.any(axis=1)).astype(float))
     keep = values > 1e-3
-    table = table @ (vectors[:, keep] / np.sqrt(values[keep])).astype(np.float32)
-
-    size = table.shape[1] + 1
+    root = (vectors[:, keep] / np.sqrt(values[keep])).astype(np.float32)
+    size = root.shape[1] + 1
     examples, beta = words.select("word", "toxic", "clean").coalesce(FIT_TASKS), np.zeros(size)
     for _ in range(15):  # Newton steps for the squared hinge loss
         def add_up(batches: Iterator[pa.RecordBatch], beta: np.ndarray = beta) -> Iterator[pa.RecordBatch]:
             # Each word is an example of either class, as heavy as the share of that class's documents that hold it.
-            square, side = np.zeros((size, size)), np.zeros(size)
+            # Tasks make the large table themselves: sending it with every step would fill disks.
+            own = _landmark_table(landmarks)
+            known, square, side = own.any(axis=1), np.zeros((size, size)), np.zeros(size)
             for part in (batch.slice(start, 2000) for batch in batches for start in range(0, len(batch), 2000)):
-                x = np.column_stack([_likeness(part.column(0).to_pylist(), table), np.ones(len(part))])
+                x = np.column_stack([_likeness(part.column(0).to_pylist(), own, known) @ root, np.ones(len(part))])
                 value = x @ beta
                 for_toxic = np.where(value < 1, part.column(1).to_numpy() / toxic, 0)
                 for_clean = np.where(value > -1, part.column(2).to_numpy() / clean, 0)
@@ -120,9 +128,9 @@ def fit_words(words: DataFrame, toxic_docs: int, clean_docs: int) -> np.ndarray:
         parts = [np.frombuffer(r["sums"]).reshape(size + 1, size) for r in examples.mapInArrow(add_up, "sums binary").collect()]
         sums, before = np.sum(parts, axis=0), beta
         beta = np.linalg.solve(sums[:-1] + 1e-2 * np.eye(size), sums[-1])
-        if np.abs(beta - before).max() < 1e-6:
+        if np.abs(beta - before).max() < 1e-3 * np.abs(beta).max():
             break
-    return table @ beta[:-1].astype(np.float32)
+    return table @ (root @ beta[:-1].astype(np.float32))
 
 
 def units(texts: list[bytes]) -> w.Words:
