@@ -30,7 +30,7 @@ DECAY = 0.35
 REACH = 6  # letters from the first to the last of a subsequence
 STEPS = [(a, b) for a in range(1, REACH) for b in range(a + 1, REACH + 1)]
 # Labelled documents that the machine learns from, and landmarks, at most.
-TRAINING_DOCUMENTS = 10_000
+TRAINING_DOCUMENTS = 5_000
 LANDMARKS = 256
 FIT_TASKS = 16
 SPELLED = 8  # letters standing alone that are read as one word
