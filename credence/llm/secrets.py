@@ -27,10 +27,11 @@ from credence.session import run_folder, table_path
 
 # Runs of at least 16 key characters, one of them a digit.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_-]{16,}+=*+"
-_NAMES = r"(?i)(?:token|secret|passw(?:or)?d|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credential)s?[\"']?\s*"
-CREDENTIAL = _NAMES + r"(:=|=>|=|:|\s)\s*[\"'`]?$"
+_NAMES = r"(?:token|secret|passw(?:or)?d|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credential)s?[\"']?"
+CREDENTIAL = "(?i)" + _NAMES + r"\s*(:=|=>|=|:|\s)\s*[\"'`]?$"
 # Values assigned to a credential's name; a full stop or comma at the end is not part of them.
-ASSIGNED = _NAMES + r"(?::=|=>|=|:)\s*[\"'`]?([^\s\"'`\\<>(){}\[\],;]{5,}[^\s\"'`\\<>(){}\[\],;.:])"
+# The search goes from sign to sign and looks back for the name, as names are tried slowly.
+ASSIGNED = r"(?i)[:=](?<=" + _NAMES + r"\s{0,3}[:=])[=>]?\s*[\"'`]?([^\s\"'`\\<>(){}\[\],;]{5,}[^\s\"'`\\<>(){}\[\],;.:])"
 PLAIN_WORD = "^[A-Za-z]?[a-z._-]{1,14}$"
 REFERENCE = r"(?i)(sha-?\d*|md5|checksum|digest|commit|revision|uuid|guid|isbn|order|invoice|phone|card|iban|build|id)[\"']?\s*(=|:|#|\s)\s*[\"'`]?$"
 # Words that are common in identifiers, file names and placeholders.
