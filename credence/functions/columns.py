@@ -54,14 +54,6 @@ def time_literal(value: dt.date | dt.datetime, dtype: T.DataType) -> Column:
     return F.lit(text).cast(target)
 
 
-def event_time(df, col: str) -> Column:
-    """The event-time column, cast to a timestamp only when stored as text."""
-    dtype = df.schema[col].dataType
-    if isinstance(dtype, T.StringType):
-        return F.col(col).cast(T.TimestampNTZType())
-    return F.col(col)
-
-
 def unit_hash(seed: int | str, *cols: Column | str) -> Column:
     """A repeatable uniform number in [0, 1) from a seed and row values.
 
@@ -81,10 +73,12 @@ def order_key(time: Column, tie: Column | None = None) -> Column:
 
     Microseconds since the epoch times 10^20 plus the tie id shifted to be
     non-negative. A decimal key keeps the aggregate buffer fixed-width, so
-    Spark can use a hash aggregate instead of sorting the rows.
+    Spark can use a hash aggregate instead of sorting the rows. Wall-clock
+    times are read field by field, so the session's time zone can't reorder them.
     """
-    micros = F.unix_micros(time.cast("timestamp")).cast("decimal(38,0)")
-    key = micros * F.lit(str(10 ** 20)).cast("decimal(38,0)")
+    seconds = F.unix_date(time.cast("date")).cast("long") * 86400 + F.hour(time) * 3600 + F.minute(time) * 60
+    micros = seconds * 1000000 + (F.extract(F.lit("SECOND"), time) * 1000000).cast("long")
+    key = micros.cast("decimal(38,0)") * F.lit(str(10 ** 20)).cast("decimal(38,0)")
     if tie is not None:
         shifted = tie.cast("decimal(38,0)") + F.lit(str(2 ** 63)).cast("decimal(38,0)")
         key = key + shifted

@@ -19,6 +19,8 @@ from credence.functions.columns import unit_hash
 
 # Rows per hash bucket targeted by ``hash_rank``.
 ROWS_PER_BUCKET = 1_000_000
+# Groups that ``join_groups`` sends to every task at most.
+BROADCAST_GROUPS = 100_000
 
 
 def _partitions(df: DataFrame) -> int:
@@ -97,6 +99,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, on=cond, how=how).drop(*[f"_r_{k}" for k in keys])
 
 
-def group_sizes(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Row count per group, for joining back as ``_group_n``."""
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("_group_n"))
+def join_groups(rows: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join ``rows`` with a table of one row per ``by`` group.
+
+    The groups are counted first: up to ``BROADCAST_GROUPS`` go to every task,
+    so that a group with a large share of the rows isn't gathered in one.
+    """
+    groups = groups.checkpoint()
+    small = groups.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS
+    return null_safe_join(rows, F.broadcast(groups) if small else groups, by)

@@ -5,24 +5,26 @@ filter on a date range prune whole folders. Unusable rows (no customer or no
 event time) are kept in a quarantine table with a reason instead of being
 dropped silently, and each run writes a one-row report of its counts.
 
-Load-day merging follows merge-on-read: every load day's winning rows land
-in their own ``load_day=`` folder (rewriting a day replaces only that
-folder), a commit log records the last merged day, and the current table is
-the latest version of every record across the merged days. Because the
+Load-day merging follows merge-on-read: each run of load days writes its
+winning rows to a folder of its own, a commit log names that folder and the
+last merged day, and the current table is the latest version of every record
+across the committed folders. Nothing stored is ever rewritten, so a stopped
+run or a feed that brings only new rows can't lose earlier ones. Because the
 latest load_tm always wins and rows equal in (id, load_tm) are copies,
-applying days one at a time in date order and compacting them in one pass
-give the same table.
+applying days one at a time in date order and in one pass give the same table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from credence.functions.columns import clean_code
+from credence.functions.columns import as_date, clean_code, time_literal
 from credence.operators.dedupe import latest_version
 from credence.sources.tables import REPAY_EVENTS, TXN_EVENTS
 
@@ -37,9 +39,9 @@ def bad_reason(required: tuple[str, ...] = ("cust_id", "event_tm")) -> Column:
     return F.when(reason == "", F.lit(None)).otherwise(reason)
 
 
-def split_usable(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(usable rows, quarantined rows with a ``reason`` column)."""
-    tagged = df.withColumn("_reason", bad_reason())
+def split_usable(df: DataFrame, *also: str) -> tuple[DataFrame, DataFrame]:
+    """(usable rows, quarantined rows with a ``reason`` column); usable rows have the columns ``also`` too."""
+    tagged = df.withColumn("_reason", bad_reason(("cust_id", "event_tm", *also)))
     good = tagged.where(F.col("_reason").isNull()).drop("_reason")
     bad = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return good, bad
@@ -110,59 +112,78 @@ def ingest_transactions(spark: SparkSession, raw: DataFrame, folder: str) -> Dat
 # ---------------------------------------------------------------------------
 # Load-day upserts (merge on read).
 
-def _last_merged_day(spark: SparkSession, folder: str) -> dt.date | None:
+def _commits(spark: SparkSession, folder: str) -> list[Row]:
+    """The commit log in order; no rows before the first merge."""
     try:
-        row = spark.read.parquet(f"{folder}/commits").agg(F.max("last_day").alias("d")).first()
-    except Exception as exc:  # no commit yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
+        return spark.read.parquet(f"{folder}/commits").orderBy("number").collect()
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return []
         raise
-    return row["d"]
+
+
+def _commit(spark: SparkSession, folder: str, number: int, run: str, last_day: dt.date, whole: bool) -> None:
+    spark.createDataFrame([(number, run, last_day, whole)], "number int, run string, last_day date, whole boolean") \
+         .coalesce(1).write.mode("append").parquet(f"{folder}/commits")
+
+
+def _live_runs(commits: list[Row]) -> list[str]:
+    """The folders that make up the table: the last one that holds it whole, and those after it."""
+    start = max((i for i, c in enumerate(commits) if c["whole"]), default=0)
+    return [c["run"] for c in commits[start:]]
 
 
 def merge_load_days(spark: SparkSession, deliveries: DataFrame, folder: str,
                     through: str | dt.date | None = None, key: str = "repay_id",
-                    version: str = "load_tm", redo: Sequence[str | dt.date] = ()) -> dt.date | None:
+                    version: str = "load_tm", redo: Sequence[str | dt.date] = (),
+                    days_per_commit: int = 366, compact_after: int = 32) -> dt.date | None:
     """Upsert pending load days into the table under ``folder``; returns the last merged day.
 
     Days from the last committed day on (and up to ``through``, when given) are
     merged. That day is always merged again, as more of it may have arrived
-    since; so are the earlier days named in ``redo``. Usable rows of each day reduce to the day's latest row per key
-    and land in ``{folder}/days/load_day=...``; unusable rows land in
-    ``{folder}/quarantine/load_day=...``. Only then is the new last day
-    appended to ``{folder}/commits``, so a run stopped part-way redoes its
-    days on restart and rewrites the same folders.
+    since; so are the earlier days named in ``redo``. ``deliveries`` may hold
+    all rows of these days or only the new ones.
+
+    Days are merged in date order, ``days_per_commit`` at a time. Each step
+    writes its usable rows, one per key, to ``{folder}/runs`` and the unusable
+    ones to ``{folder}/quarantine``, and only then appends to
+    ``{folder}/commits``; a restart goes on after the last step that was
+    committed. Rows without a version have no day; they are quarantined with
+    the first step. When more than ``compact_after`` steps make up the table, it is
+    written anew as one.
     """
-    last = _last_merged_day(spark, folder)
-    pending = deliveries.withColumn("load_day", F.to_date(version))
+    commits = _commits(spark, folder)
+    last = max((c["last_day"] for c in commits), default=None)
+    day = F.to_date(version)
+    pending = deliveries
     if last is not None:
-        again = [dt.date.fromisoformat(str(d)) for d in redo]
-        pending = pending.where((F.col("load_day") >= F.lit(last)) | F.col("load_day").isin(again))
+        again = [as_date(d) for d in redo]
+        pending = pending.where((day >= F.lit(last)) | day.isin(again))
     if through is not None:
-        pending = pending.where(F.col("load_day") <= F.lit(dt.date.fromisoformat(str(through))))
-    top = pending.agg(F.max("load_day").alias("d")).first()["d"]
-    if top is None:
-        return last
-    top = max(top, last or top)
-    good, bad = split_usable(pending)
-    # Dynamic overwrite replaces only the load days written now.
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-       .partitionBy("load_day").parquet(f"{folder}/quarantine")
-    rest = [c for c in deliveries.columns if c != key]
-    per_day = (good.groupBy("load_day", key)
-               .agg(F.max_by(F.struct(*rest), F.col(version)).alias("_row"))
-               .select("load_day", key, *[F.col(f"_row.{c}").alias(c) for c in rest]))
-    per_day.repartitionByRange("load_day", key).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("load_day").parquet(f"{folder}/days")
-    spark.createDataFrame([(top,)], "last_day date").coalesce(1).write.mode("append").parquet(f"{folder}/commits")
-    return top
+        pending = pending.where(day <= F.lit(as_date(through)))
+    days = [r["day"] for r in pending.select(day.alias("day")).where("day IS NOT NULL").distinct().orderBy("day").collect()]
+    dtype = deliveries.schema[version].dataType
+    for start in range(0, len(days), days_per_commit):
+        step = days[start:start + days_per_commit]
+        after = time_literal(step[-1] + dt.timedelta(days=1), dtype)
+        rows = pending.where((F.col(version) >= time_literal(step[0], dtype)) & (F.col(version) < after))
+        if start == 0:
+            rows = rows.unionByName(deliveries.where(F.col(version).isNull()))
+        good, bad = split_usable(rows, version)
+        run, last = uuid.uuid4().hex, max(step[-1], last or step[-1])
+        bad.write.parquet(f"{folder}/quarantine/{run}")
+        latest_version(good, key, version).write.parquet(f"{folder}/runs/{run}")
+        _commit(spark, folder, len(commits), run, last, whole=False)
+        commits = _commits(spark, folder)
+    if len(_live_runs(commits)) > compact_after:
+        run = uuid.uuid4().hex
+        merged_table(spark, folder, deliveries.columns, key, version).write.parquet(f"{folder}/runs/{run}")
+        _commit(spark, folder, len(commits), run, last, whole=True)
+    return last
 
 
 def merged_table(spark: SparkSession, folder: str, columns: list[str], key: str = "repay_id",
                  version: str = "load_tm") -> DataFrame:
-    """The current table: each key's row with the latest version across merged days."""
-    last = _last_merged_day(spark, folder)
-    days = spark.read.parquet(f"{folder}/days")
-    if last is not None:
-        days = days.where(F.col("load_day") <= F.lit(last))
-    return latest_version(days.select(*columns), key, version)
+    """The current table: each key's row with the latest version across committed runs."""
+    runs = [f"{folder}/runs/{run}" for run in _live_runs(_commits(spark, folder))]
+    return latest_version(spark.read.parquet(*runs).select(*columns), key, version)
