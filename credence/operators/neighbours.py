@@ -1,36 +1,43 @@
 """Exact k-nearest neighbours by Euclidean distance, with pivot pruning.
 
-Reference rows are split into cells around P pivots (a seeded sample of the
-reference rows); every reference row joins the cell of its nearest pivot
-and each cell records its radius (largest distance from its pivot). A query
-is answered in two equi-joins on the cell id:
+Reference rows are split into cells around pivots, which are rows of a seeded
+sample: every row joins the cell of its nearest pivot. Cells that are still
+large are split again around pivots of their own, so neither a cell nor what is
+known about its parts grows with the data. Each cell records its radius, the
+largest distance from its pivot. A query is answered in two descents:
 
-1. its own cell gives k candidates, hence a bound r on the k-th distance;
-2. only cells whose lower bound d(query, pivot) - radius <= r can still
-   hold a closer row (triangle inequality), so only those are visited.
+1. the rows of its nearest cells give k candidates, hence a bound r on the
+   k-th distance;
+2. only cells with d(query, pivot) - radius <= r can hold a row as near
+   (triangle inequality), so only those are entered.
 
 The answer is exact: every reference row not visited is provably farther
-than the k-th neighbour found. Pair distances are plain column arithmetic in
-generated JVM code; distances to the pivots are computed per partition with
-NumPy. No join pairs every query with every reference row.
+than the k-th neighbour found. All distances are column arithmetic in the JVM.
+No join pairs every query with every reference row.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from credence.functions.columns import unit_hash
+from credence.operators.ranking import join_groups
 
-# Reference rows per cell targeted when choosing the pivot count, and the
-# largest pivot count (distances to all pivots are computed for every row).
+# Reference rows per cell aimed at; a cell of more than SPLIT_ABOVE times as many is split, into FAN_OUT cells at most.
 ROWS_PER_CELL = 256
-MAX_PIVOTS = 4096
+SPLIT_ABOVE = 4
+FAN_OUT = 64
+# Rows with equal values can't be parted; splitting ends here. Cell numbers of this depth fit in 63 bits.
+MAX_DEPTH = 10
+# Cells whose parts are sent to every task at most: some 40 MB with 20 features.
+BROADCAST_CELLS = 4096
+# Cells near a query that give its bound.
+FIRST_CELLS = 2
+# Bounds are widened by this share, as sums are rounded.
+SLACK = 1e-9
 
 
 def _dist(a: Sequence[Column], b: Sequence[Column]) -> Column:
@@ -41,29 +48,58 @@ def _dist(a: Sequence[Column], b: Sequence[Column]) -> Column:
     return F.sqrt(total)
 
 
-def _with_pivot_distances(df: DataFrame, features: Sequence[str], pivots: list[list[float]], prefix: str,
-                          cell: str) -> DataFrame:
-    """Add ``_pd`` (distances to every pivot), ``cell`` (1-based nearest pivot)
-    and ``_dp`` (distance to it), computed per partition with NumPy so the
-    plan does not grow with the number of pivots."""
-    piv = np.asarray(pivots, dtype=float)
-    names = [f"{prefix}{f}" for f in features]
-    schema = T.StructType(df.schema.fields + [
-        T.StructField("_pd", T.ArrayType(T.DoubleType())), T.StructField(cell, T.IntegerType()),
-        T.StructField("_dp", T.DoubleType())])
+def _dist_to(point: Sequence[Column], pivot: Column) -> Column:
+    return _dist(point, [pivot[i] for i in range(len(point))])
 
-    def add(batches):
-        for pdf in batches:
-            X = pdf[names].to_numpy(dtype=float)
-            d = np.sqrt(((X[:, None, :] - piv[None, :, :]) ** 2).sum(axis=2)) if len(pdf) else np.zeros((0, len(piv)))
-            near = d.argmin(axis=1) if len(pdf) else np.zeros(0, dtype=int)
-            out = pdf.copy()
-            out["_pd"] = list(d)
-            out[cell] = (near + 1).astype(np.int32)
-            out["_dp"] = d[np.arange(len(pdf)), near] if len(pdf) else np.zeros(0)
-            yield out
 
-    return df.mapInPandas(add, schema)
+def split_into_cells(rows: DataFrame, features: Sequence[str], id_col: str, seed: int = 0,
+                     rows_per_cell: int = ROWS_PER_CELL) -> tuple[DataFrame, list[DataFrame]]:
+    """(``rows`` with their ``cell``, for each depth the cells that were split there).
+
+    A split cell has one row: cell, parts (array of number, pivot, radius).
+    """
+    point = [F.col(f).cast("double") for f in features]
+    rows, levels = rows.withColumn("cell", F.lit(0).cast("long")), []
+    for depth in range(MAX_DEPTH):
+        large = (rows.groupBy("cell").agg(F.count(F.lit(1)).alias("_n"))
+                 .where(F.col("_n") > SPLIT_ABOVE * rows_per_cell)
+                 .withColumn("_parts", F.least(F.lit(FAN_OUT), F.ceil(F.col("_n") / rows_per_cell)).cast("int")))
+        # About twice as many rows as needed fall under the threshold; those with the smallest hashes are the pivots.
+        sampled = (join_groups(rows, large, ["cell"]).withColumn("_u", unit_hash(f"{seed}:{depth}", id_col))
+                   .where(F.col("_u") * F.col("_n") <= 2 * F.col("_parts") + 16))
+        drawn = F.array_sort(F.collect_list(F.struct("_u", F.array(*point).alias("v"))))
+        pivots = (sampled.groupBy("cell", "_parts").agg(drawn.alias("_drawn"))
+                  .select("cell", F.slice("_drawn", F.lit(1), F.col("_parts"))["v"].alias("_pivots")).checkpoint())
+        if pivots.isEmpty():
+            break
+        nearest = F.array_min(F.transform("_pivots", lambda p, i: F.struct(_dist_to(point, p).alias("d"), i.alias("i"))))
+        rows = (join_groups(rows, pivots, ["cell"], "left", BROADCAST_CELLS).withColumn("_near", nearest)
+                .withColumn("_d", F.col("_near.d"))
+                .withColumn("cell", F.coalesce(F.col("cell") * FAN_OUT + 1 + F.col("_near.i"), F.col("cell")))
+                .drop("_pivots", "_near").checkpoint())
+        radii = rows.where("_d IS NOT NULL").groupBy("cell").agg(F.max("_d").alias("radius"))
+        parts = (pivots.select(F.col("cell").alias("whole"), F.posexplode("_pivots").alias("i", "pivot"))
+                 .withColumn("cell", F.col("whole") * FAN_OUT + 1 + F.col("i")).join(radii, "cell"))
+        levels.append(parts.groupBy(F.col("whole").alias("cell"))
+                      .agg(F.collect_list(F.struct(F.col("cell").alias("number"), "pivot", "radius")).alias("parts"))
+                      .checkpoint())
+        rows = rows.drop("_d")
+    return rows, levels
+
+
+def _descend(queries: DataFrame, levels: list[DataFrame], point: Sequence[Column], chosen) -> DataFrame:
+    """``queries`` once for each unsplit cell that they reach: ``chosen(parts, depth)`` names the cells to enter.
+
+    ``parts`` is an array of (d, number, radius), d being the distance from the query to the pivot.
+    """
+    at = queries.withColumn("cell", F.lit(0).cast("long"))
+    for depth, split in enumerate(levels):
+        measured = F.transform("parts", lambda p: F.struct(
+            _dist_to(point, p["pivot"]).alias("d"), p["number"].alias("number"), p["radius"].alias("radius")))
+        entered = F.when(F.col("parts").isNull(), F.array("cell")).otherwise(chosen(measured, depth)["number"])
+        at = (join_groups(at, split, ["cell"], "left", BROADCAST_CELLS).withColumn("_next", F.explode(entered))
+              .drop("parts", "cell").withColumnRenamed("_next", "cell"))
+    return at
 
 
 def keep_k_per_vector(refs: DataFrame, features: Sequence[str], id_col: str, k: int,
@@ -88,7 +124,7 @@ def keep_k_per_vector(refs: DataFrame, features: Sequence[str], id_col: str, k:
 def nearest_neighbours(queries: DataFrame, refs: DataFrame, features: Sequence[str], k: int,
                        query_id: str, ref_id: str, ref_extra: Sequence[str] = (),
                        exclude: Column | None = None, seed: int = 0,
-                       pivots: int | None = None, probe: int | None = None,
+                       rows_per_cell: int = ROWS_PER_CELL, probe: int | None = None,
                        exclusion_keys: Sequence[str] = ()) -> DataFrame:
     """The k nearest reference rows of every query row.
 
@@ -97,14 +133,14 @@ def nearest_neighbours(queries: DataFrame, refs: DataFrame, features: Sequence[s
     distance go to the smaller reference id. ``exclude`` is a predicate over
     columns ``q_*`` (query) and ``r_*`` (reference) naming pairs that must not
     be neighbours (for example rows of the same fold). A query gets fewer than
-    k rows only when fewer than k reference rows are allowed.
+    k rows only when fewer than k reference rows are allowed; one whose nearest
+    cells hold fewer than k allowed rows has no bound and enters every cell.
 
-    ``probe`` turns the search approximate: each query then visits only the
-    ``probe`` cells with the nearest pivots and skips the exactness bound.
+    ``probe`` turns the search approximate: each query then visits only
+    ``probe`` cells near it and skips the exactness bound.
     ``exclusion_keys`` names the reference columns ``exclude`` depends on, so
     duplicate vectors are thinned per value of those columns.
     """
-    spark = refs.sparkSession
     feats = list(features)
     refs = keep_k_per_vector(refs, feats, ref_id, k, by=exclusion_keys)
     r = refs.select(F.col(ref_id).alias("r_id"), *[F.col(f).alias(f"r_{f}") for f in feats],
@@ -112,55 +148,32 @@ def nearest_neighbours(queries: DataFrame, refs: DataFrame, features: Sequence[s
     q = queries.select(F.col(query_id).alias("q_id"), *[F.col(f).alias(f"q_{f}") for f in feats],
                        *[F.col(c).alias(f"q_{c}") for c in queries.columns
                          if c not in feats and c != query_id])
-    n_ref = r.count()
-    if n_ref == 0:
-        return spark.createDataFrame([], f"{query_id} long, nbr_rank int, neighbour_id long, distance double")
-    n_piv = pivots or max(1, min(MAX_PIVOTS, math.ceil(n_ref / ROWS_PER_CELL)))
-    piv_rows = (r.withColumn("_u", unit_hash(seed, "r_id")).orderBy("_u", "r_id").limit(n_piv)
-                .select(*[f"r_{f}" for f in feats]).collect())
-    piv = [[row[f"r_{f}"] for f in feats] for row in piv_rows]
-
-    # Cell of each reference row and the cells' radii (a table of P rows). The
-    # cell assignment is checkpointed: it is the index both search rounds read.
-    r_cells = _with_pivot_distances(r, feats, piv, "r_", "cell").drop("_pd").checkpoint()
-    radius = {row["cell"]: row["rad"] for row in
-              r_cells.groupBy("cell").agg(F.max("_dp").alias("rad")).collect()}
-    r_cells = r_cells.drop("_dp")
-    rad_arr = F.array(*[F.lit(float(radius.get(i + 1, -1.0))) for i in range(len(piv))])
-
-    q_cells = _with_pivot_distances(q, feats, piv, "q_", "home").drop("_dp").checkpoint()
-
-    def scored(pairs: DataFrame) -> DataFrame:
-        d = _dist([F.col(f"q_{f}") for f in feats], [F.col(f"r_{f}") for f in feats])
-        out = pairs.withColumn("distance", d)
-        if exclude is not None:
-            out = out.where(~exclude)
-        return out
-
-    def top_k(cands: DataFrame) -> DataFrame:
-        w = Window.partitionBy("q_id").orderBy("distance", "r_id")
-        return cands.withColumn("nbr_rank", F.row_number().over(w)).where(F.col("nbr_rank") <= k)
-
+    cells, levels = split_into_cells(r, [f"r_{f}" for f in feats], "r_id", seed, rows_per_cell)
+    point = [F.col(f"q_{f}") for f in feats]
     keep = ["q_id", "r_id", "distance"] + [f"r_{c}" for c in ref_extra if c not in feats]
-    first = top_k(scored(q_cells.join(r_cells, q_cells["home"] == r_cells["cell"])).select(*keep))
-    bound = first.groupBy("q_id").agg(
-        F.max("distance").alias("_r"), F.count(F.lit(1)).alias("_m"))
-    bound = bound.select("q_id", F.when(F.col("_m") >= k, F.col("_r")).alias("_r"))
-    # Cells other than home that may hold a row within the bound.
-    lower = F.transform("_pd", lambda d, i: F.struct((i + 1).alias("c"),
-                                                     (d - F.element_at(rad_arr, i + 1)).alias("lb")))
-    if probe is None:
-        visits = (q_cells.join(bound, "q_id", "left")
-                  .select("*", F.explode(lower).alias("_v"))
-                  .where((F.col("_v.c") != F.col("home")) & (F.element_at(rad_arr, F.col("_v.c")) >= 0)
-                         & (F.col("_r").isNull() | (F.col("_v.lb") <= F.col("_r"))))
-                  .drop("_pd", "_r"))
-    else:
-        near = F.transform("_pd", lambda d, i: F.struct(d.alias("d"), (i + 1).alias("c")))
-        visits = (q_cells.select("*", F.explode(F.slice(F.array_sort(near), 1, probe)).alias("_v"))
-                  .where(F.col("_v.c") != F.col("home")).drop("_pd"))
-    second = scored(visits.join(r_cells, visits["_v.c"] == r_cells["cell"])).select(*keep)
-    best = top_k(first.select(*keep).unionByName(second))
+
+    def nearest_in(visits: DataFrame) -> DataFrame:
+        """The k nearest allowed rows in the cells that each query visits."""
+        pairs = visits.join(cells, "cell").withColumn("distance", _dist(point, [F.col(f"r_{f}") for f in feats]))
+        if exclude is not None:
+            pairs = pairs.where(~exclude)
+        order = Window.partitionBy("q_id").orderBy("distance", "r_id")
+        return pairs.select(*keep).withColumn("nbr_rank", F.row_number().over(order)).where(F.col("nbr_rank") <= k)
+
+    def near(parts: Column, depth: int) -> Column:
+        """Several cells of the first split, then the nearest part of each."""
+        return F.slice(F.array_sort(parts), 1, 1 if depth else probe or FIRST_CELLS)
+
+    def within_bound(parts: Column, depth: int) -> Column:
+        return F.filter(parts, lambda p: F.col("_bound").isNull()
+                        | (p["d"] - p["radius"] <= F.col("_bound") + SLACK * (p["d"] + p["radius"])))
+
+    best = nearest_in(_descend(q, levels, point, near))
+    if probe is None and levels:
+        bounds = (best.groupBy("q_id").agg(F.max("distance").alias("_bound"), F.count(F.lit(1)).alias("_m"))
+                  .where(F.col("_m") >= k).drop("_m"))
+        bounded = q.join(bounds, "q_id", "left").checkpoint()
+        best = nearest_in(_descend(bounded, levels, point, within_bound))
     return best.select(F.col("q_id").alias(query_id), F.col("nbr_rank").cast("int"),
                        F.col("r_id").alias("neighbour_id"), "distance",
                        *[F.col(f"r_{c}").alias(f"nbr_{c}") for c in ref_extra if c not in feats])

@@ -99,12 +99,13 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, on=cond, how=how).drop(*[f"_r_{k}" for k in keys])
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "inner",
+                most: int = BROADCAST_GROUPS) -> DataFrame:
     """Join ``rows`` with a table of one row per ``by`` group.
 
-    The groups are counted first: up to ``BROADCAST_GROUPS`` go to every task,
-    so that a group with a large share of the rows isn't gathered in one.
+    The groups are counted first: up to ``most`` go to every task, so that a
+    group with a large share of the rows isn't gathered in one.
     """
     groups = groups.checkpoint()
-    small = groups.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS
-    return null_safe_join(rows, F.broadcast(groups) if small else groups, by)
+    small = groups.limit(most + 1).count() <= most
+    return null_safe_join(rows, F.broadcast(groups) if small else groups, by, how)

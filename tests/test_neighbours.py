@@ -18,7 +18,7 @@ def test_pruned_search_equals_brute_force_on_clustered_points(spark):
     rows = [(i, float(x), float(y), i % 2) for i, (x, y) in enumerate(pts)]
     df = spark.createDataFrame(rows, "id long, a double, b double, label int")
     queries, refs = df.where("label = 0"), df.where("label = 1")
-    got = N.nearest_neighbours(queries.select("id", "a", "b"), refs, ["a", "b"], 3, "id", "id", pivots=6)
+    got = N.nearest_neighbours(queries.select("id", "a", "b"), refs, ["a", "b"], 3, "id", "id", rows_per_cell=10)
     got = {(r["id"], r["nbr_rank"]): r["neighbour_id"] for r in got.collect()}
     q = {r[0]: r for r in rows if r[3] == 0}
     ref = [r for r in rows if r[3] == 1]
@@ -27,6 +27,30 @@ def test_pruned_search_equals_brute_force_on_clustered_points(spark):
         assert [got[(qid, k)] for k in (1, 2, 3)] == [r[0] for r in order]
 
 
+def test_cells_split_again_until_they_are_small(spark, monkeypatch):
+    # Made-up points: a dense cloud beside a wide one, with values on a grid so that many distances tie.
+    monkeypatch.setattr(N, "FAN_OUT", 3)
+    rng = np.random.default_rng(8)
+    pts = np.concatenate([rng.normal(0, 3, size=(500, 2)), rng.normal(40, 20, size=(200, 2))]).round()
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(pts)], "id long, a double, b double")
+    refs = N.keep_k_per_vector(df, ["a", "b"], "id", 4)
+    cells, levels = N.split_into_cells(refs, ["a", "b"], "id", rows_per_cell=4)
+    assert len(levels) > 2 and cells.count() == refs.count()
+    assert cells.groupBy("cell").count().agg({"count": "max"}).first()[0] <= 16
+    assert all(len(r["parts"]) <= 3 for level in levels for r in level.collect())
+    found = N.nearest_neighbours(df, df, ["a", "b"], 4, "id", "id", rows_per_cell=4).collect()
+    got = {(r["id"], r["nbr_rank"]): r["neighbour_id"] for r in found}
+    for i, p in enumerate(pts):
+        order = np.lexsort([np.arange(len(pts)), ((pts - p) ** 2).sum(axis=1)])[:4]
+        assert [got[i, n] for n in (1, 2, 3, 4)] == order.tolist()
+
+
+def test_no_reference_rows_give_no_votes(spark):
+    df = spark.createDataFrame([(1, 0.0, 1)], "id long, a double, label int")
+    found = N.nearest_neighbours(df.select("id", "a"), df.where("id < 0"), ["a"], 3, "id", "id", ref_extra=["label"])
+    assert N.majority_vote(found, "id").collect() == []
+
+
 def test_cv_accuracy_by_k_matches_brute_force(spark, mid_dir):
     got = {r["k"]: r["cv_accuracy"] for r in K.cv_accuracy_by_k(spark, mid_dir, max_k=9).collect()}
     sql = K.KNN_CV_ACCURACY_SQL.replace("nbr_rank <= 5", "nbr_rank <= {k}")
@@ -68,7 +92,7 @@ def test_duplicate_vectors_keep_exact_answer(spark):
     df = spark.createDataFrame(rows, "id long, a double, b double, label int")
     assert N.keep_k_per_vector(df.where("label = 1"), ["a", "b"], "id", 3).count() == 3 + 5
     got = N.nearest_neighbours(df.where("label = 0").select("id", "a", "b"), df.where("label = 1"),
-                               ["a", "b"], 3, "id", "id", pivots=2)
+                               ["a", "b"], 3, "id", "id", rows_per_cell=1)
     got = {(r["id"], r["nbr_rank"]): r["neighbour_id"] for r in got.collect()}
     assert [got[(5000, k)] for k in (1, 2, 3)] == [0, 1, 2]
     assert [got[(5001, k)] for k in (1, 2, 3)] == [1003, 1002, 1004]
