@@ -79,10 +79,11 @@ def test_tpe_beats_random_on_planted_problem():
     def loss(ps):
         return [(p["x"] - 1.3) ** 2 + (0.0 if p["c"] == "c" else 2.0) for p in ps]
 
-    tpe = [h["loss"] for h in tpe_minimize(loss, space, 60, seed=1, startup=10)]
-    rnd = [h["loss"] for h in tpe_minimize(loss, space, 60, seed=1, startup=60)]
-    assert min(tpe) <= min(rnd) + 1e-9
-    assert np.mean(sorted(tpe)[:10]) < np.mean(sorted(rnd)[:10])
+    tpe, rnd = ([[h["loss"] for h in tpe_minimize(loss, space, 60, seed=seed, startup=startup)] for seed in range(1, 26)]
+                for startup in (10, 60))
+    assert np.median([min(t) for t in tpe]) < np.median([min(r) for r in rnd]) / 5
+    assert sum(min(t) < 0.1 for t in tpe) >= 22
+    assert all(np.mean(sorted(t)[:10]) < np.mean(sorted(r)[:10]) for t, r in zip(tpe[:3], rnd[:3]))
 
 
 def test_duplicate_vectors_keep_exact_answer(spark):
