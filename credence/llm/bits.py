@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from credence.llm import words as w
-from credence.llm.quality import LANGUAGES, language_slot
 from credence.session import run_folder, table_path
 
 # How many preceding bytes each predictor sees beside the language; None: the whole word so far.
@@ -34,6 +33,8 @@ ORDERS = (1, 2, 3, 4, 6, None)
 # One more predictor sees the whole word so far, but not the language.
 PREDICTORS = len(ORDERS) + 1
 SLOT_BITS = 20
+# Language names are open-ended; predictors tell this many apart.
+LANGUAGES = 64
 PRIOR = 0.05
 GATES = 8 * (PREDICTORS + 1)
 LEVELS = 33  # of the adaptive map, for log-odds from -8 to 8
@@ -46,6 +47,10 @@ END = b"\n"
 FREQUENT_WORDS = 1 << 18
 
 
+def language_slot(lang: str | None) -> int:
+    return zlib.crc32((lang or "").strip().lower().encode()) % LANGUAGES
+
+
 def _contexts(words: w.Words, languages: np.ndarray) -> np.ndarray:
     """For each byte and predictor a hash of the language and of the bytes before it in its word."""
     data = words.data.astype(np.uint64)

@@ -66,6 +66,21 @@ def test_copies_do_not_narrow_a_band(spark):
     assert verdicts.where("kept").count() == 200
 
 
+def test_a_rare_language_is_judged_by_its_own_model(spark):
+    # The texts are made up for the test: random words, those of the two languages from different letters.
+    rng = np.random.default_rng(4)
+
+    def texts(letters: str, n: int) -> list[str]:
+        vocabulary = ["".join(rng.choice(list(letters), rng.integers(2, 9))) for _ in range(400)]
+        return [" ".join(rng.choice(vocabulary, 120)) for _ in range(n)]
+
+    rows = [("en", t) for t in texts("aeinorst", 200)] + [("ro", t) for t in texts("bcdfuvzy", 20)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, text string")
+    verdicts, models, bands = quality.quality_verdicts(spark, docs)
+    assert set(models) == {"en", "ro"} and bands.count() == 2
+    assert verdicts.where("kept").count() == len(rows)
+
+
 def test_insults_are_found_once_each_and_across_spaces(spark):
     # Made-up words stand in for insults.
     rng = np.random.default_rng(5)
