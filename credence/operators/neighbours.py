@@ -12,32 +12,42 @@ largest distance from its pivot. A query is answered in two descents:
    (triangle inequality), so only those are entered.
 
 The answer is exact: every reference row not visited is provably farther
-than the k-th neighbour found. All distances are column arithmetic in the JVM.
-No join pairs every query with every reference row.
+than the k-th neighbour found. A cell and its queries meet in one task, which
+compares them block by block and passes on k rows per query at most: pairs are
+neither shuffled nor stored.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from credence.functions.columns import unit_hash
 from credence.operators.ranking import join_groups
 
 # Reference rows per cell aimed at; a cell of more than SPLIT_ABOVE times as many is split, into FAN_OUT cells at most.
-ROWS_PER_CELL = 256
+ROWS_PER_CELL = 32_768
+# The same for the approximate search, which compares a query with all rows of a few cells.
+ROWS_PER_PROBED_CELL = 256
 SPLIT_ABOVE = 4
 FAN_OUT = 64
 # Rows with equal values can't be parted; splitting ends here. Cell numbers of this depth fit in 63 bits.
 MAX_DEPTH = 10
 # Cells whose parts are sent to every task at most: some 40 MB with 20 features.
 BROADCAST_CELLS = 4096
-# Cells near a query that give its bound.
-FIRST_CELLS = 2
 # Bounds are widened by this share, as sums are rounded.
 SLACK = 1e-9
+# Queries that meet a cell in one task at most, about, and the fewest for which they are spread over more cores.
+QUERIES_PER_TASK = 200_000
+LEAST_QUERIES_PER_TASK = 2_000
+# Pairs whose distances a task holds at a time.
+PAIRS = 4_000_000
 
 
 def _dist(a: Sequence[Column], b: Sequence[Column]) -> Column:
@@ -121,62 +131,123 @@ def keep_k_per_vector(refs: DataFrame, features: Sequence[str], id_col: str, k:
             .drop("_r", "_hb"))
 
 
+def _closest(q: np.ndarray, bound: np.ndarray, r: np.ndarray, r_id: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k nearest rows of ``r`` within the bound of each row of ``q``: places in q, places in r, distances.
+
+    Squared distances from a matrix product rule out most pairs. They are
+    rounded, so the pairs that are left are measured again, value by value.
+    """
+    lengths = (r * r).sum(axis=1)
+    product = np.vstack([-2.0 * r.T, lengths])
+    step, found = max(1, PAIRS // max(1, len(r))), []
+    for start in range(0, len(q), step):
+        part = q[start:start + step]
+        own = (part * part).sum(axis=1)
+        slack = 1e-12 * (own + lengths.max(initial=0.0))
+        squares = np.column_stack([part, np.ones(len(part))]) @ product
+        limit = bound[start:start + step] ** 2 - own
+        some = squares[:, ::8]
+        if some.shape[1] >= k:  # the k-th of some rows bounds the k-th of all
+            limit = np.fmin(limit, np.partition(some, k - 1, axis=1)[:, k - 1])
+        left = ~(squares > (limit + slack)[:, None])  # keeps NaN, which is farther than any number
+        i, j = np.divmod(np.flatnonzero(left), len(r))
+        total = np.zeros(len(i))
+        for x, y in zip(part.T, r.T):
+            d = x[i] - y[j]
+            total += d * d
+        order = np.lexsort((r_id[j], total, i))
+        i, j, total = i[order], j[order], total[order]
+        near = np.arange(len(i)) - np.searchsorted(i, i) < k
+        found.append((i[near] + start, j[near], np.sqrt(total[near])))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def _meet(queries: DataFrame, cells: DataFrame, features: Sequence[str], k: int, keep: Sequence[str], differ_in: str | None,
+          parts: int, tasks: int) -> DataFrame:
+    """Of each cell that a query visits the k nearest rows within the query's ``_bound``: q_id, ``keep``, distance.
+
+    A cell meets its queries in ``parts`` groups.
+    """
+    fields = [f for f in cells.schema if f.name in keep]
+    schema = T.StructType([queries.schema["q_id"], *fields, T.StructField("distance", T.DoubleType())])
+    names = [f.name for f in fields]
+
+    def vectors(table: pa.Table, side: str) -> np.ndarray:
+        return np.column_stack([table.column(f"{side}_{f}").to_numpy().astype(float) for f in features])
+
+    def nearest(visits: pa.Table, rows: pa.Table) -> pa.Table:
+        q, r = vectors(visits, "q"), vectors(rows, "r")
+        bound = visits.column("_bound").fill_null(math.inf).to_numpy()
+        r_id = rows.column("r_id").to_numpy()
+        kinds = visits.column(f"q_{differ_in}").to_numpy() if differ_in else np.zeros(len(q))
+        others = rows.column(f"r_{differ_in}").to_numpy() if differ_in else np.ones(len(r))
+        found = []
+        for kind in np.unique(kinds):
+            mine, allowed = np.flatnonzero(kinds == kind), np.flatnonzero(others != kind)
+            i, j, distance = _closest(q[mine], bound[mine], r[allowed], r_id[allowed], k)
+            found.append((mine[i], allowed[j], distance))
+        i, j, distance = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+        columns = [visits.column("q_id").take(pa.array(i)), *(rows.column(c).take(pa.array(j)) for c in names), pa.array(distance)]
+        return pa.table(columns, names=schema.names)
+
+    own = [f"q_{f}" for f in features] + ([f"q_{differ_in}"] if differ_in else [])
+    visits = queries.select("q_id", *own, "_bound", "cell", F.pmod(F.xxhash64("q_id"), F.lit(parts)).alias("part"))
+    copies = cells.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    visits, copies = (df.repartition(tasks, "cell", "part") for df in (visits, copies))
+    return visits.groupBy("cell", "part").cogroup(copies.groupBy("cell", "part")).applyInArrow(nearest, schema)
+
+
 def nearest_neighbours(queries: DataFrame, refs: DataFrame, features: Sequence[str], k: int,
                        query_id: str, ref_id: str, ref_extra: Sequence[str] = (),
-                       exclude: Column | None = None, seed: int = 0,
-                       rows_per_cell: int = ROWS_PER_CELL, probe: int | None = None,
-                       exclusion_keys: Sequence[str] = ()) -> DataFrame:
+                       differ_in: str | None = None, seed: int = 0,
+                       rows_per_cell: int | None = None, probe: int | None = None) -> DataFrame:
     """The k nearest reference rows of every query row.
 
     Returns query_id, nbr_rank (1..k), neighbour_id, distance, plus
     ``ref_extra`` columns of the neighbour prefixed ``nbr_``. Ties in
-    distance go to the smaller reference id. ``exclude`` is a predicate over
-    columns ``q_*`` (query) and ``r_*`` (reference) naming pairs that must not
-    be neighbours (for example rows of the same fold). A query gets fewer than
-    k rows only when fewer than k reference rows are allowed; one whose nearest
-    cells hold fewer than k allowed rows has no bound and enters every cell.
+    distance go to the smaller reference id. ``differ_in`` names a column of
+    both tables, without NULLs, in which a neighbour must differ from the query
+    (for example the fold). A query gets fewer than k rows only when fewer than
+    k reference rows are allowed; one whose nearest cell holds fewer than k
+    allowed rows has no bound and enters every cell.
 
     ``probe`` turns the search approximate: each query then visits only
-    ``probe`` cells near it and skips the exactness bound.
-    ``exclusion_keys`` names the reference columns ``exclude`` depends on, so
-    duplicate vectors are thinned per value of those columns.
+    ``probe`` small cells near it and skips the exactness bound.
     """
     feats = list(features)
-    refs = keep_k_per_vector(refs, feats, ref_id, k, by=exclusion_keys)
-    r = refs.select(F.col(ref_id).alias("r_id"), *[F.col(f).alias(f"r_{f}") for f in feats],
-                    *[F.col(c).alias(f"r_{c}") for c in ref_extra if c not in feats])
-    q = queries.select(F.col(query_id).alias("q_id"), *[F.col(f).alias(f"q_{f}") for f in feats],
-                       *[F.col(c).alias(f"q_{c}") for c in queries.columns
-                         if c not in feats and c != query_id])
-    cells, levels = split_into_cells(r, [f"r_{f}" for f in feats], "r_id", seed, rows_per_cell)
+    extra = [c for c in ref_extra if c not in feats]
+    by = [differ_in] if differ_in else []
+    refs = keep_k_per_vector(refs.select(*dict.fromkeys([ref_id, *feats, *extra, *by])), feats, ref_id, k, by=by)
+    r = refs.select(F.col(ref_id).alias("r_id"), *[F.col(c).alias(f"r_{c}") for c in dict.fromkeys([*feats, *extra, *by])])
+    q = queries.select(F.col(query_id).alias("q_id"), *[F.col(c).alias(f"q_{c}") for c in [*feats, *by]])
+    per_cell = rows_per_cell or (ROWS_PER_CELL if probe is None else ROWS_PER_PROBED_CELL)
+    cells, levels = split_into_cells(r, [f"r_{f}" for f in feats], "r_id", seed, per_cell)
     point = [F.col(f"q_{f}") for f in feats]
-    keep = ["q_id", "r_id", "distance"] + [f"r_{c}" for c in ref_extra if c not in feats]
-
-    def nearest_in(visits: DataFrame) -> DataFrame:
-        """The k nearest allowed rows in the cells that each query visits."""
-        pairs = visits.join(cells, "cell").withColumn("distance", _dist(point, [F.col(f"r_{f}") for f in feats]))
-        if exclude is not None:
-            pairs = pairs.where(~exclude)
-        order = Window.partitionBy("q_id").orderBy("distance", "r_id")
-        return pairs.select(*keep).withColumn("nbr_rank", F.row_number().over(order)).where(F.col("nbr_rank") <= k)
+    keep = ["r_id"] + [f"r_{c}" for c in extra]
+    free = q.withColumn("_bound", F.lit(None).cast("double"))
 
     def near(parts: Column, depth: int) -> Column:
-        """Several cells of the first split, then the nearest part of each."""
-        return F.slice(F.array_sort(parts), 1, 1 if depth else probe or FIRST_CELLS)
+        """Cells of the first split, then the nearest part of each."""
+        return F.slice(F.array_sort(parts), 1, 1 if depth else probe or 1)
 
     def within_bound(parts: Column, depth: int) -> Column:
         return F.filter(parts, lambda p: F.col("_bound").isNull()
                         | (p["d"] - p["radius"] <= F.col("_bound") + SLACK * (p["d"] + p["radius"])))
 
-    best = nearest_in(_descend(q, levels, point, near))
+    number, cores = cells.select("cell").distinct().count(), q.sparkSession.sparkContext.defaultParallelism
+    n = q.count()
+    parts = max(1, math.ceil(n / QUERIES_PER_TASK), min(math.ceil(3 * cores / max(1, number)), math.ceil(n / LEAST_QUERIES_PER_TASK)))
+    tasks = min(2 * max(1, number) * parts, 64 * cores)  # more than groups, so that two seldom share a task
+    visits = _descend(free, levels, point, near)
     if probe is None and levels:
-        bounds = (best.groupBy("q_id").agg(F.max("distance").alias("_bound"), F.count(F.lit(1)).alias("_m"))
-                  .where(F.col("_m") >= k).drop("_m"))
-        bounded = q.join(bounds, "q_id", "left").checkpoint()
-        best = nearest_in(_descend(bounded, levels, point, within_bound))
+        bounds = (_meet(visits, cells, feats, k, [], differ_in, parts, tasks).groupBy("q_id")
+                  .agg(F.max("distance").alias("_bound"), F.count(F.lit(1)).alias("_m")).where(F.col("_m") >= k).drop("_m"))
+        visits = _descend(q.join(bounds, "q_id", "left").checkpoint(), levels, point, within_bound)
+    order = Window.partitionBy("q_id").orderBy("distance", "r_id")
+    best = (_meet(visits, cells, feats, k, keep, differ_in, parts, tasks)
+            .withColumn("nbr_rank", F.row_number().over(order)).where(F.col("nbr_rank") <= k))
     return best.select(F.col("q_id").alias(query_id), F.col("nbr_rank").cast("int"),
-                       F.col("r_id").alias("neighbour_id"), "distance",
-                       *[F.col(f"r_{c}").alias(f"nbr_{c}") for c in ref_extra if c not in feats])
+                       F.col("r_id").alias("neighbour_id"), "distance", *[F.col(f"r_{c}").alias(f"nbr_{c}") for c in extra])
 
 
 def majority_vote(neighbours: DataFrame, query_id: str, label: str = "nbr_label",

@@ -55,7 +55,7 @@ def _cv_neighbours(spark, base_dir, k: int, folds: int) -> DataFrame:
     rows = ordered_stratified_folds(complete_apps(spark, base_dir).where(F.col("label").isNotNull()),
                                     "app_id", "label", folds)
     nb = N.nearest_neighbours(rows, rows, FEATURES, k, "app_id", "app_id", ref_extra=["label", "fold"],
-                              exclude=F.col("q_fold") == F.col("r_fold"), exclusion_keys=["fold"])
+                              differ_in="fold")
     return nb.join(rows.select("app_id", "label", "fold"), "app_id")
 
 

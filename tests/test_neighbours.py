@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from credence.operators import neighbours as N
 from credence.operators.search import Choice, Uniform, grid, tpe_minimize
@@ -45,6 +46,23 @@ def test_cells_split_again_until_they_are_small(spark, monkeypatch):
         assert [got[i, n] for n in (1, 2, 3, 4)] == order.tolist()
 
 
+def test_a_cell_passes_on_no_more_than_k_rows_per_query(spark):
+    # Made-up points on a grid, so that many distances tie; a neighbour must be of another kind.
+    rng = np.random.default_rng(3)
+    pts = rng.integers(0, 12, size=(300, 2))
+    rows = spark.createDataFrame([(i, float(x), float(y), i % 3, 0) for i, (x, y) in enumerate(pts)],
+                                 "q_id long, q_a double, q_b double, q_kind int, cell int").withColumn("_bound", F.lit(None).cast("double"))
+    cells = rows.selectExpr("q_id AS r_id", "q_a AS r_a", "q_b AS r_b", "q_kind AS r_kind", "cell")
+    met = N._meet(rows, cells, ["a", "b"], 4, ["r_id"], "kind", 2, 4).collect()
+    assert len(met) == 4 * len(pts)
+    got = {}
+    for r in sorted(met, key=lambda r: (r["distance"], r["r_id"])):
+        got.setdefault(r["q_id"], []).append(r["r_id"])
+    for i, p in enumerate(pts):
+        order = np.lexsort([np.arange(len(pts)), ((pts - p) ** 2).sum(axis=1)])
+        assert got[i] == [j for j in order.tolist() if j % 3 != i % 3][:4]
+
+
 def test_no_reference_rows_give_no_votes(spark):
     df = spark.createDataFrame([(1, 0.0, 1)], "id long, a double, label int")
     found = N.nearest_neighbours(df.select("id", "a"), df.where("id < 0"), ["a"], 3, "id", "id", ref_extra=["label"])
