@@ -8,13 +8,19 @@ carry embeddings or probabilities over to another vocabulary.
 
 Cuts are found by divide and conquer: the common end nearest to the middle of
 an interval splits it in two, and an interval without a common end is a group.
+
+Hardly any token goes on after a word into the space that follows, so both
+kinds end there. A worker aligns each distinct word once and puts texts together
+from their words; where a token might go on, the whole text is one word.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +31,20 @@ from credence.llm import words as w
 from credence.llm.tokens import TextEncoder, byte_tokens
 from credence.session import run_folder, table_path
 
+# Words that a worker keeps, the characters of the longest, and the words that are encoded as one text.
+CACHED_WORDS = 100_000
+LONGEST_WORD = 100
+WORDS_AT_ONCE = 500
+# Bytes of text that are put together at a time; their tokens take many times as much memory.
+TEXT_BYTES = 1_000_000
+_WORDS = re.compile(r" *[^ ]+(?: +\Z)?| +")
+
+
+def joints(tokens: list[bytes]) -> set[str]:
+    """Characters with a space after them inside a token; an empty one, which every text has, if a token cuts the character."""
+    found = {pair for t in tokens if b" " in t.lstrip(b" ") for pair in re.findall("[^ ] ", t.decode("utf-8", "replace"))}
+    return {"" if "\ufffd" in pair else pair for pair in found}
+
 
 class BytePairTokens:
     """Byte-level BPE from a tokenizers file; special tokens in a text are plain text."""
@@ -32,11 +52,10 @@ class BytePairTokens:
     def __init__(self, path: str):
         self.encoder = TextEncoder(path)
         self.encoder.tokenizer.encode_special_tokens = True
-        self.encoder.added = []
         self.bytes = byte_tokens(path)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.frombuffer(ids, "<u4") for ids in self.encoder.encode([f" {t}" for t in texts])]
+        return [self.encoder.encode_once(f" {t}") for t in texts]
 
 
 class PieceTokens:
@@ -98,9 +117,12 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places_a[order], places_b[order]
 
 
-def _written(a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray, texts: tuple[list, list, list]) -> str:
-    """Groups as text, like ``a1,a2|b1;a3|b2,b3``; ``texts`` are the ids followed by each of the three marks."""
-    n = max(len(texts[0]), 1)
+def _written(a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray, last: np.ndarray, texts: list[str]) -> list[str]:
+    """Groups as text, like ``a1,a2|b1;a3|b2,b3;``, cut after the groups numbered ``last``.
+
+    ``texts`` are the ids followed by a comma, then by a bar, a semicolon, and a semicolon and a line feed.
+    """
+    n = len(texts) // 4
     group_a = np.searchsorted(cut_a, np.arange(len(a)))
     group_b = np.searchsorted(cut_b, np.arange(len(b)))
     code = np.empty(len(a) + len(b), np.int64)
@@ -109,8 +131,106 @@ def _written(a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray,
     code[place_a], code[place_b] = a, b
     code[place_a[cut_a]] += n
     code[place_b[cut_b]] += 2 * n
-    comma, bar, semicolon = texts
-    return "".join(map((comma + bar + semicolon).__getitem__, code.tolist()))[:-1]
+    code[place_b[cut_b[last]]] += n
+    return "".join(map(texts.__getitem__, code.tolist())).split("\n")[:-1]
+
+
+class _AlignedWords:
+    """Aligned words by number: their tokens, links and written groups.
+
+    A word stands with the spaces before it, less one, as every word has a
+    space before it.
+    """
+
+    def __init__(self, byte_pairs: str, pieces: str):
+        self.both = _tokens(BytePairTokens, byte_pairs), _tokens(PieceTokens, pieces)
+        self.joints = set().union(*(joints(t.bytes) for t in self.both)) if self.both[0].encoder.by_piece else {""}
+        self.going_on = {" ", *(pair[:1] for pair in self.joints)}  # last characters after which a token may go on
+        numbers = [str(i) for i in range(max(len(t.bytes) for t in self.both))]
+        self.marked = [n + mark for mark in (",", "|", ";", ";\n") for n in numbers]
+        self.number: dict[str, int] = {}
+        self.written: list[str] = []
+        self.sizes = np.zeros((4, 0), np.int64)  # tokens of both kinds, links, and 1 if a tokenizer doesn't give the word back
+        self.links = np.zeros(0, "<u8")
+        self.kept = 0
+
+    def words(self, text: str) -> list[str]:
+        if not text or any(pair in text for pair in self.joints):
+            return [text] if text else []
+        if "  " in text or text[0] == " " or text[-1] == " ":
+            return [word[1:] for word in _WORDS.findall(f" {text}")]
+        return text.split(" ")
+
+    def _encode(self, words: list[str], alone: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of both kinds for the words that both tokenizers give back, and which these are."""
+        def encoded(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray] | None]:
+            found = zip(texts, *(t.encode(texts) for t in self.both), strict=True)
+            return [ids if all(b"".join(map(t.bytes.__getitem__, i.tolist())) == f" {text}".encode() for t, i in zip(self.both, ids, strict=True))
+                    else None for text, *ids in found]
+
+        runs = [words[k:k + WORDS_AT_ONCE] for k in range(0, len(words), WORDS_AT_ONCE)] + [[word] for word in alone]
+        parts, fits = [(np.zeros(0, "<u4"),) * 2], []
+        for run, ids in zip(runs, encoded([" ".join(run) for run in runs]), strict=True):
+            single = [ids] if ids or len(run) == 1 else encoded(run)
+            parts += [i for i in single if i]
+            fits += [True] * len(run) if ids else [i is not None for i in single]
+        return *(np.concatenate(ids) for ids in zip(*parts, strict=True)), np.array(fits)
+
+    def _learn(self, words: list[str], alone: list[str]) -> None:
+        """Align new words; those to be encoded ``alone`` come last and are not kept."""
+        self.kept = min(CACHED_WORDS, self.kept + len(words))
+        a, b, fits = self._encode(words, alone)
+        words = words + alone
+        ends_a, ends_b = (np.cumsum(t.width[ids]) for t, ids in zip(self.both, (a, b), strict=True))
+        at_a, at_b = common_ends(ends_a, ends_b)
+        ends = np.cumsum(np.fromiter((len(word.encode()) + 1 for word in words), np.int64, len(words)) * fits)
+        upto = np.stack([np.searchsorted(e, ends, "right") for e in (ends_a, ends_b, ends_a[at_a])])
+        written = iter(_written(a, b, at_a, at_b, upto[2, fits] - 1, self.marked))
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words)), strict=True))
+        self.written += [next(written) if fit else "" for fit in fits.tolist()]
+        self.sizes = np.concatenate([self.sizes, np.vstack([np.diff(upto, prepend=0), ~fits])], axis=1)
+        self.links = np.concatenate([self.links, a[at_a].astype("<u8") << np.uint64(32) | b[at_b]])
+
+    def _forget(self) -> None:
+        """Drop the words that are not to be kept, which came last."""
+        while len(self.number) > self.kept:
+            self.number.popitem()
+        del self.written[self.kept:]
+        self.sizes = self.sizes[:, :self.kept]
+        self.links = self.links[:self.sizes[2].sum()]
+
+    def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, bytes]]:
+        """Of each text the tokens of both kinds, groups, these as text, and links."""
+        self._forget()
+        cut = [self.words(text) for text in texts]
+        new = set().union(*cut).difference(self.number)
+        if new:
+            alone = [word for word in new if len(word) > LONGEST_WORD or word[-1] in self.going_on or "" in self.joints]
+            self._learn(list(new.difference(alone)), alone)
+        at = np.fromiter(map(self.number.__getitem__, chain.from_iterable(cut)), np.int64)
+        first = np.cumsum([0, *map(len, cut)])
+        sizes = self.sizes[:, at]
+        n_a, n_b, n_links, misfits = (w.per_text(s, first).tolist() for s in sizes)
+        start = (np.cumsum(self.sizes[2]) - self.sizes[2])[at] - (np.cumsum(sizes[2]) - sizes[2])
+        links = self.links[np.repeat(start, sizes[2]) + np.arange(sizes[2].sum())].tobytes()
+        at, end = at.tolist(), 0
+        for k, misfit in enumerate(misfits):
+            begin, end = end, end + 8 * n_links[k]
+            if misfit:
+                yield 0, 0, 0, "", b""
+            else:
+                groups = "".join(map(self.written.__getitem__, at[first[k]:first[k + 1]]))
+                yield n_a[k], n_b[k], n_links[k], groups[:-1], links[begin:end]
+
+
+_aligned: dict[tuple[str, str], _AlignedWords] = {}
+
+
+def _aligned_words(byte_pairs: str, pieces: str) -> _AlignedWords:
+    """This worker's aligned words for two tokenizer files."""
+    if (byte_pairs, pieces) not in _aligned:
+        _aligned[byte_pairs, pieces] = _AlignedWords(byte_pairs, pieces)
+    return _aligned[byte_pairs, pieces]
 
 
 def aligned_tokens(docs: DataFrame, byte_pairs: str, pieces: str, *, doc_id: str = "doc_id") -> DataFrame:
@@ -124,26 +244,10 @@ def aligned_tokens(docs: DataFrame, byte_pairs: str, pieces: str, *, doc_id: str
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = _tokens(BytePairTokens, byte_pairs), _tokens(PieceTokens, pieces)
-        numbers = [str(i) for i in range(max(len(first.bytes), len(second.bytes)))]
-        marks = tuple([n + mark for n in numbers] for mark in ",|;")
-        for batch, texts in w.slices(batches):
-            plain = [t.decode("utf-8", "replace") for t in texts]
-            both = []
-            for text, a, b in zip(plain, first.encode(plain), second.encode(plain), strict=True):
-                whole = b" " + text.encode()
-                same = text and all(b"".join(map(t.bytes.__getitem__, ids.tolist())) == whole for t, ids in ((first, a), (second, b)))
-                both.append((a, b) if same else (a[:0], b[:0]))
-            all_a, all_b = (np.concatenate(ids) for ids in zip(*both, strict=True))
-            at_a, at_b = common_ends(np.cumsum(first.width[all_a]), np.cumsum(second.width[all_b]))
-            links = all_a[at_a].astype("<u8") << np.uint64(32) | all_b[at_b]
-            rows, start_a, start_b, start = [], 0, 0, 0
-            for a, b in both:
-                stop = int(np.searchsorted(at_a, start_a + len(a)))
-                text = _written(a, b, at_a[start:stop] - start_a, at_b[start:stop] - start_b, marks) if len(a) else ""
-                rows.append((len(a), len(b), stop - start, hashlib.sha256(text.encode()).hexdigest() if text else "",
-                             links[start:stop].tobytes()))
-                start_a, start_b, start = start_a + len(a), start_b + len(b), stop
+        known = _aligned_words(byte_pairs, pieces)
+        for batch, texts in w.slices(batches, TEXT_BYTES):
+            rows = [(a, b, n, hashlib.sha256(groups.encode()).hexdigest() if groups else "", links)
+                    for a, b, n, groups, links in known.align([t.decode("utf-8", "replace") for t in texts])]
             yield pa.record_batch([batch.column(0), *map(pa.array, zip(*rows, strict=True))],
                                   names=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
@@ -160,8 +264,8 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links, n = np.unique(np.frombuffer(b"".join(batch.column("links").to_pylist()), "<i8"), return_counts=True)
+        for _, column in w.slices(batches, text="links"):
+            links, n = np.unique(np.frombuffer(b"".join(column), "<i8"), return_counts=True)
             yield pa.record_batch([links, n], names=["link", "n"])
 
     counts = aligned.select("links").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
@@ -178,8 +282,7 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     known, n, best = (counts[c].to_numpy() for c in ("link", "n", "best"))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column("links").to_pylist()
+        for batch, column in w.slices(batches, text="links"):
             place = np.searchsorted(known, np.frombuffer(b"".join(column), "<i8"))
             first = np.cumsum([0, *(len(links) // 8 for links in column)])
             results = [np.diff(first), w.per_text(best[place], first), w.per_text(n[place], first)]

@@ -98,6 +98,12 @@ class TextEncoder:
             found[piece] = np.array(e.ids, "<u4").tobytes()
         return found
 
+    def encode_once(self, text: str) -> np.ndarray:
+        """The ids of a text that names no added token, or of which the tokenizer reads these as plain text; keeps no pieces."""
+        if self.ranks and not _OTHER.search(text):
+            return np.array(self.ranks.encode_ordinary(text), "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         cut = [_PIECES.findall(t) if self.by_piece and not _OTHER.search(t) and not any(a in t for a in self.added)

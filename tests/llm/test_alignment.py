@@ -71,3 +71,30 @@ def test_common_ends_are_those_of_both_sets():
         at_a, at_b = alignment.common_ends(a, b)
         assert a[at_a].tolist() == b[at_b].tolist() == sorted(set(a.tolist()) & set(b.tolist()))
     assert len(alignment.common_ends(a[:0], b)[0]) == 0
+
+
+def test_texts_put_together_from_words_are_aligned_as_a_whole(monkeypatch):
+    monkeypatch.setattr(alignment, "CACHED_WORDS", 5)
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in FILES]
+    known = alignment._AlignedWords(*files)
+    # Made up for the test: spaces at the ends and in runs, and no-break spaces, which one tokenizer joins with spaces.
+    texts = ["a ", " a", "a  b ", "x\n y \n\n  z", "x\xa0 \xa0 \xa0y z", "x\xa0", "\xa0y", "x" * 500 + " a", "a▁b c", *(t or "" for t in TEXTS)]
+    for _ in range(2):
+        found = [(a, b, n, hashlib.sha256(groups.encode()).hexdigest() if groups else "") for a, b, n, groups, _ in known.align(texts)]
+        assert found == [(a, b, n, digest) for _, a, b, n, _, _, _, digest in expected(texts)]
+        assert known.kept <= 5
+
+
+def test_links_are_counted_in_slices(spark, monkeypatch):
+    """A task's memory doesn't depend on how many documents an Arrow batch has."""
+    rows = [(i, np.full(100_000, i, "<u8").tobytes()) for i in range(8)]
+    aligned = spark.createDataFrame(rows, "doc_id long, links binary").coalesce(1)
+    runs = spark.sparkContext.accumulator(0)
+
+    def unique(values, runs=runs, find=np.unique, **options):
+        runs.add(1)
+        return find(values, **options)
+
+    monkeypatch.setattr(alignment, "np", type("Watched", (), {"unique": staticmethod(unique), "frombuffer": staticmethod(np.frombuffer)}))
+    assert sorted((r["link"], r["n"]) for r in alignment.link_counts(aligned).collect()) == [(i, 100_000) for i in range(8)]
+    assert runs.value >= 4  # of two documents at most
