@@ -135,16 +135,22 @@ def encoder(path: str) -> TextEncoder:
 # Stands between words that are encoded together; as a control character it is a token of its own.
 _BETWEEN = "\x01"
 CACHED_WORDS = 700_000
-_SIMPLE_WORD = re.compile(b"([A-Za-z]+)([.,;:!?]*)")
+# A line of letters up to U+00FE, then ASCII signs but for the apostrophe, with which contractions begin; other lines match empty.
+_SIMPLE_WORD = re.compile(rb"(?m)^(?:((?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbe])++)([!-&(-/:-@\[-`{-~]*+)$|.*$)")
 _WORD_END = "</w>"
+# Bytes of lower-case letters, and what the last one of a word is written as: that of the capital, or of y with dots for a sharp s.
+_LETTER_BYTES = frozenset([0xC3, 0x9F, *range(97, 123), *range(0xA0, 0xBF)])
+_LAST = np.arange(256, dtype=np.uint8)
+_LAST[[b for b in _LETTER_BYTES if b > 0x9F or b < 0x80]] -= 32
+_LAST[[0x9F, 0xC3]] = 0xBF, 0xC3
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer file that drops white space, each distinct word once.
 
     New words are encoded as one text with a mark between them, whose id tells
-    their ids apart. Those of the letters A to Z are merged by rank if the file
-    allows it, which is several times faster.
+    their ids apart. Those of Latin letters are merged by rank if the file allows
+    it, which is several times faster.
     """
 
     def __init__(self, path: str):
@@ -178,23 +184,29 @@ class WordEncoder:
         order = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in spec["model"]["merges"]]
         if order != sorted(order):
             return None
-        ranks = {}
+        byte, ranks = _byte_characters(), {}
         for token, i in vocabulary.items():
-            letters = token.removesuffix(_WORD_END)
-            if re.fullmatch("[a-z]+", letters):
-                ranks[(letters if letters == token else letters[:-1] + letters[-1].upper()).encode()] = i
+            letters = bytes(byte.get(c, 0) for c in token.removesuffix(_WORD_END))
+            if not _LETTER_BYTES.issuperset(letters):
+                continue
+            if not token.endswith(_WORD_END):
+                ranks[letters] = i
+            elif letters[-1] != 0xC3:
+                ranks[letters[:-1] + bytes([_LAST[letters[-1]]])] = i
         free = max(vocabulary.values()) + 1  # the library wants every byte to have a rank
         others = [bytes([b]) for b in range(256) if bytes([b]) not in ranks]
         ranks |= {b: free + i for i, b in enumerate(others)}
-        return tiktoken.Encoding("words", pat_str="[a-z]*[A-Z]", mergeable_ranks=ranks, special_tokens={})
-
-    def _merge(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of words of lower-case letters."""
-        ids = np.array(self.ranks.encode_ordinary(b"".join(w[:-1] + w[-1:].upper() for w in words).decode()), "<u4")
-        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
-        cuts = 4 * np.searchsorted(np.cumsum(self.width[ids]), ends) + 4
-        data, starts = ids.tobytes(), np.append(0, cuts[:-1]).tolist()
-        return {word: data[start:cut] for word, start, cut in zip(words, starts, cuts.tolist(), strict=True)}
+        return tiktoken.Encoding("words", pat_str="[a-zß-öø-þ]*[A-ZÀ-ÖØ-Þÿ]", mergeable_ranks=ranks, special_tokens={})
+
+    def _merge(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words of letters; an empty word has none."""
+        data = np.frombuffer(bytearray(b"\n".join([*words, b""]).decode().lower().encode()), np.uint8)
+        ends = np.flatnonzero(data == 10)
+        data[ends - 1] = _LAST[data[ends - 1]]
+        ids = np.array(self.ranks.encode_ordinary(data[data != 10].tobytes().decode()), "<u4")
+        cuts = (4 * np.searchsorted(np.cumsum(self.width[ids]), ends - np.arange(len(ends)), "right")).tolist()
+        data = ids.tobytes()
+        return [data[start:cut] for start, cut in zip([0, *cuts], cuts)]
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -202,11 +214,10 @@ class WordEncoder:
     def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
         found = {}
         if self.ranks:
-            parts = {word: match.groups() for word in words if (match := _SIMPLE_WORD.fullmatch(word))}
-            letters = self._merge(list({a.lower() for a, _ in parts.values()}))
-            signs = {b: self._encode(b.decode()).tobytes() for b in {b for _, b in parts.values()}}
-            found = {word: letters[a.lower()] + signs[b] for word, (a, b) in parts.items()}
-            words = [word for word in words if word not in parts]
+            letters, after = zip(*_SIMPLE_WORD.findall(b"\n".join(words)), strict=True)
+            signs = {b: self._encode(b.decode()).tobytes() for b in set(after)}
+            found = {word: ids + signs[b] for word, ids, b in zip(words, self._merge(letters), after, strict=True) if ids}
+            words = [word for word in words if word not in found]
         mark = _BETWEEN.encode()
         plain = [word for word in words if mark not in word]
         ids = self._encode(f" {_BETWEEN} ".join([*(b"\n".join(plain).decode("utf-8", "replace").split("\n")), ""]))
@@ -221,13 +232,11 @@ class WordEncoder:
         """The ids of each UTF-8 text as little-endian unsigned 32-bit numbers."""
         cut = [t.split() for t in texts]
         ids = self.ids
+        while len(ids) > CACHED_WORDS:  # the last ones are dropped
+            ids.popitem()
         new = set().union(*cut).difference(ids)
         if new:
-            found = self._learn(list(new))
-            if len(ids) + len(found) <= CACHED_WORDS:
-                ids.update(found)
-            else:
-                ids = ids | found
+            ids.update(self._learn(list(new)))
         return [b"".join(map(ids.__getitem__, words)) for words in cut]
 
 

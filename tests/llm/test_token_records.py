@@ -49,6 +49,21 @@ def test_words_are_encoded_as_by_the_tokenizer(tokenizer):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [e.ids for e in encoded]
 
 
+def test_latin_words_are_merged_by_rank(tokenizer, monkeypatch):
+    # Made up for the test: all letters up to U+00FF at the start, inside and at the end of words, with signs after them.
+    letters = [chr(c) for c in range(0xC0, 0x100)]
+    words = [f"{a}{b}n{c}{sign}" for a, b, c, sign in zip(letters, letters[7:] + letters, letters[11:] + letters, ["", ".", "###", ",&&&"] * 16)]
+    words += [f"garç{c}" for c in letters] + ["groß", "Straße,", "ciÓn", "été's", "naïve-é"]
+    encoder = word_encoder(tokenizer)
+    encoder.ids.clear()
+    text = " ".join(words)
+    expected = Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids
+    by_tokenizer = []
+    monkeypatch.setattr(encoder, "_encode", lambda t, encode=encoder._encode: (by_tokenizer.append(t), encode(t))[1])
+    assert np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist() == expected
+    assert not any("groß" in t or "Straße" in t or "ciÓn" in t for t in by_tokenizer)
+
+
 def test_documents_come_back_in_order(spark, tokenizer, tmp_path, monkeypatch):
     monkeypatch.setattr(token_records, "FILE_BYTES", 8_000)
     rows = [(i * 3, t, "x", 1) for i, t in enumerate(TEXTS)] + [(None, "no id", "x", 1), (6, "id again", "x", 1)]
