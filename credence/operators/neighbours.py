@@ -112,6 +112,12 @@ def _descend(queries: DataFrame, levels: list[DataFrame], point: Sequence[Column
     return at
 
 
+def _query_groups(queries: int, cells: int, cores: int) -> int:
+    """Into how many groups the queries of a cell are dealt: enough to keep the cores busy, as each group costs a copy of the rows."""
+    idle = min(math.ceil(cores / max(1, cells)), math.ceil(queries / LEAST_QUERIES_PER_TASK))
+    return max(1, math.ceil(queries / QUERIES_PER_TASK / max(1, cells)), idle)
+
+
 def keep_k_per_vector(refs: DataFrame, features: Sequence[str], id_col: str, k: int,
                       by: Sequence[str] = (), buckets: int = 64) -> DataFrame:
     """Drop reference rows that can never be anyone's k nearest.
@@ -236,7 +242,7 @@ def nearest_neighbours(queries: DataFrame, refs: DataFrame, features: Sequence[s
 
     number, cores = cells.select("cell").distinct().count(), q.sparkSession.sparkContext.defaultParallelism
     n = q.count()
-    parts = max(1, math.ceil(n / QUERIES_PER_TASK), min(math.ceil(3 * cores / max(1, number)), math.ceil(n / LEAST_QUERIES_PER_TASK)))
+    parts = _query_groups(n, number, cores)
     tasks = min(2 * max(1, number) * parts, 64 * cores)  # more than groups, so that two seldom share a task
     visits = _descend(free, levels, point, near)
     if probe is None and levels:

@@ -63,6 +63,13 @@ def test_a_cell_passes_on_no_more_than_k_rows_per_query(spark):
         assert got[i] == [j for j in order.tolist() if j % 3 != i % 3][:4]
 
 
+def test_rows_are_copied_no_more_than_cores_need():
+    for cells, cores in ((1, 12), (5, 12), (40, 12), (40, 8)):
+        copies = N._query_groups(130_000, cells, cores)
+        assert cores <= cells * copies < cores + cells
+    assert N._query_groups(30_000_000, 1, 12) == 150 and N._query_groups(30_000_000, 1000, 12) == 1
+
+
 def test_no_reference_rows_give_no_votes(spark):
     df = spark.createDataFrame([(1, 0.0, 1)], "id long, a double, label int")
     found = N.nearest_neighbours(df.select("id", "a"), df.where("id < 0"), ["a"], 3, "id", "id", ref_extra=["label"])
